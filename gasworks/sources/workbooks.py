@@ -116,8 +116,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append({"workbook_id": wid, "row_num": None, "error": error})
             for num, values in rows:
                 out.append({"workbook_id": wid, "row_num": num, **values, "error": None})
-        frame = pd.DataFrame(out, columns=["workbook_id", "row_num", *COLUMNS.values(), "error"])
-        yield frame.astype({"row_num": "Int32"})
+        frame = pd.DataFrame(out, columns=["workbook_id", "row_num", *COLUMNS.values(), "error"], dtype=object)
+        yield frame
 
 
 def read_workbooks(downloads: DataFrame) -> DataFrame:
