@@ -47,7 +47,9 @@ def _dedup(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     else:
         ledger_sent, history = None, []
     new = []
+    arrived = state.getCurrentWatermarkMs()
     for pdf in batches:
+        arrived = max(arrived, int(pdf["arrived_at"].astype("int64").max() // 1_000_000))
         t = (pdf["attempted_at"].astype("int64") // 1000).tolist()
         new.extend(zip(t, pdf["attempt_id"].tolist(), pdf["send_ok"].astype(bool).tolist()))
         sent = pdf["ledger_sent_at"].dropna()
@@ -65,21 +67,25 @@ def _dedup(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                          "attempted_at": pd.Timestamp(t, unit="us", tz="UTC"),
                          "newly_sent": decision == "sent" and before.get(aid) != "sent"})
     state.update((ledger_sent, [m[0] for m in merged], [m[1] for m in merged], [bool(m[2]) for m in merged]))
-    state.setTimeoutTimestamp(max(merged[-1][0] // 1000 + idle_days * 86_400_000, state.getCurrentWatermarkMs() + 1))
+    state.setTimeoutTimestamp(max(arrived, state.getCurrentWatermarkMs()) + idle_days * 86_400_000)
     yield pd.DataFrame(rows, columns=["attempt_id", "dedup_key", "decision", "attempted_at", "newly_sent"])
 
 
-def dedup_alerts_stream(attempts: DataFrame, ledger: DataFrame, root: str, lateness: str = "30 days") -> None:
+def dedup_alerts_stream(attempts: DataFrame, ledger: DataFrame, root: str) -> None:
     """Deduplicate a stream of alert attempts with one state entry per key.
 
-    The ledger is the initial state, joined to each attempt (a stream-static
+    Attempts may arrive in any order, so the watermark is on arrival time
+    (the micro-batch time), which never drops an attempt; a key's state
+    expires 30 days after its last arrival. The
+    ledger is the initial state, joined to each attempt (a stream-static
     join). Decisions land per micro-batch; sent attempts are written to the
     outbox once, in the batch that first decided them.
     """
     ship_by_value(__name__)
     last = ledger.groupBy("dedup_key").agg(F.max("sent_at").alias("ledger_sent_at"))
-    rows = (attempts.withWatermark("attempted_at", lateness).join(last, ["dedup_key"], "left")
-            .select("dedup_key", "attempt_id", "attempted_at", "send_ok", "ledger_sent_at"))
+    rows = (attempts.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", "0 seconds")
+            .join(last, ["dedup_key"], "left")
+            .select("dedup_key", "attempt_id", "attempted_at", "send_ok", "ledger_sent_at", "arrived_at"))
     out = rows.groupBy("dedup_key").applyInPandasWithState(
         _dedup, DECISION_SCHEMA, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
 

@@ -50,7 +50,7 @@ def eu_storage_stream(responses: DataFrame, root: str) -> None:
         pool = pool.dropDuplicates(["response_id"]).persist()
         status = _final_groups(pool)
         done = pool.join(status.filter("final"), ["run_id", "request_key"], "left_semi")
-        rows = eu_rows(done, run_time=None, require_all_pages=False).select(
+        rows = eu_rows(done, run_time=None, require_all_pages=True).select(
             "run_id", "series_id", "period", "value", "unit", "region", "ingested_at")
         (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/curated"))
