@@ -13,12 +13,13 @@ SERIES_KEYS = ("series_id", "region")
 def current_rows(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One row per ``(keys, period)``: the largest value of the latest run.
 
-    Ordering the struct ``(ingested_at, value)`` picks the latest
-    ``ingested_at`` first and the largest value among its rows second. A null
-    key (such as a rig row without region) is one group. The aggregate is
-    declarative, so Spark combines copies map-side before the shuffle and a
-    key with very many repeated rows does not land whole in one task.
+    Two hash aggregations: the first keeps the largest value per run
+    (``ingested_at``), which collapses exact copies and same-run duplicates;
+    run times are then unique per ``(keys, period)``, so ``max_by`` picks
+    the latest run's value without ties. Both aggregates combine map-side
+    before their shuffles, so a key with very many repeated rows does not
+    land whole in one task. A null key (such as a rig row without region)
+    is one group.
     """
-    pick = F.max(F.struct("ingested_at", "value")).alias("_current")
-    return (df.groupBy(*keys, "period").agg(pick)
-            .select(*keys, "period", F.col("_current.value").alias("value")))
+    per_run = df.groupBy(*keys, "period", "ingested_at").agg(F.max("value").alias("value"))
+    return per_run.groupBy(*keys, "period").agg(F.max_by("value", "ingested_at").alias("value"))
