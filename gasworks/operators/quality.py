@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gasworks.functions.lookups import FRESHNESS_RULES
 from gasworks.operators.current import current_rows
-from gasworks.operators.windows import lag_deltas, latest_per_series, trailing_stats, with_breakout, with_momentum
+from gasworks.operators.windows import latest_stats
 
 
 def dataset_summary(gas: DataFrame) -> DataFrame:
@@ -75,12 +75,10 @@ SERIES_OF_DATASET = ("dataset", "series_id", "region")
 def series_kpis(gas: DataFrame) -> DataFrame:
     """One row per series of every dataset with its latest key figures.
 
-    All frames share one partitioning and order, so Spark sorts each series
-    once and evaluates the lags, ranges and momentum in the same pass.
+    Only each series' latest 53 rows are kept before one aggregate per
+    series (:func:`latest_stats`), so no frame is evaluated per row.
     """
     keys = SERIES_OF_DATASET
-    rows = current_rows(gas, keys)
-    rows = with_momentum(with_breakout(trailing_stats(lag_deltas(rows, keys, lags=(1, 52), pct_lags=()), keys), keys), keys)
-    return latest_per_series(rows, keys).select(
+    return latest_stats(current_rows(gas, keys), keys, lags=(1, 52)).select(
         *keys, "period", "value", "change_1", "change_52", "min_52", "max_52", "mean_52", "breakout",
         "momentum", "trend")

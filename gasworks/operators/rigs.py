@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gasworks.functions.lookups import BASIN_SLUGS
 from gasworks.functions.text import signed_int
-from gasworks.operators.windows import lag_deltas, latest_per_series, trailing_stats, with_breakout
+from gasworks.operators.windows import lag_deltas, latest_per_series, latest_stats
 
 BASIN_PREFIX = "bh_rollup_basin_"
 US_TOTAL = "bh_rollup_us_total"
@@ -114,9 +114,8 @@ def top_k_share(current: DataFrame, k: int = 6, months: int = 24, min_periods: i
 def basin_table(current: DataFrame) -> DataFrame:
     """One row per basin: latest, lagged changes, 52-row stats, breakout and gas mix."""
     parts = basin_parts(current)
-    totals = parts.filter(F.col("part") == "total")
-    rows = with_breakout(trailing_stats(lag_deltas(totals, KEYS, lags=(1, 4, 12, 52), pct_lags=()), KEYS), KEYS)
-    latest = latest_per_series(rows, KEYS).withColumnRenamed("value", "latest")
+    totals = parts.filter(F.col("part") == "total").select("series_id", "basin", "period", "value")
+    latest = latest_stats(totals, ("series_id", "basin"), lags=(1, 4, 12, 52)).withColumnRenamed("value", "latest")
     mixed = _splits_at(latest.withColumn("total", F.col("latest")), parts)
     share = _mix(F.col("total"), F.col("gas"))
     return (mixed.select("basin", "period", "latest", "change_1", "change_4", "change_12", "change_52",

@@ -94,14 +94,55 @@ def latest_per_series(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
     return rows.withColumn("_latest", latest).filter(F.col("period") == F.col("_latest")).drop("_latest")
 
 
+def latest_stats(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, lags: Sequence[int] = (1, 4, 12, 52),
+                 n: int = 52, min_prior: int = 4, momentum_rows: int = 4, band: float = 1.0) -> DataFrame:
+    """Each series' latest row with its lagged changes, ranges, breakout and momentum.
+
+    Only the latest ``max(lags, n) + 1`` rows of a series can matter, so they
+    are kept first (``row_number() <= depth``, which Spark applies as a
+    window group limit before and after the shuffle) and one aggregate per
+    series computes everything from row positions counted back from the
+    latest. No sliding frame is evaluated per row.
+    Columns: ``period``, ``value``, ``change_<lag>``, ``min_52``, ``max_52``,
+    ``mean_52``, ``prior_min``, ``prior_max``, ``breakout``, ``base``,
+    ``momentum`` and ``trend``.
+    """
+    depth = max(max(lags), n, momentum_rows) + 1
+    wd = Window.partitionBy(*keys).orderBy(F.desc("period"))
+    top = rows.withColumn("_rd", F.row_number().over(wd)).filter(F.col("_rd") <= depth)
+    rd, v = F.col("_rd"), F.col("value")
+    at = {k: F.max(F.when(rd == k, v)) for k in {1, *[lag + 1 for lag in lags], momentum_rows + 1}}
+    prior = (rd >= 2) & (rd <= n + 1)
+    agg = top.groupBy(*keys).agg(
+        F.max(F.when(rd == 1, F.col("period"))).alias("period"), at[1].alias("value"),
+        *[at[lag + 1].alias(f"_v{lag}") for lag in lags],
+        F.min(F.when(rd <= n, v)).alias("min_52"), F.max(F.when(rd <= n, v)).alias("max_52"),
+        F.avg(F.when(rd <= n, v)).alias("mean_52"),
+        F.min(F.when(prior, v)).alias("_pmin"), F.max(F.when(prior, v)).alias("_pmax"),
+        F.count(F.when(prior, v)).alias("_pn"),
+        at[momentum_rows + 1].alias("_vm"), F.max_by(v, rd).alias("_oldest"))
+    for lag in lags:
+        agg = agg.withColumn(f"change_{lag}", F.col("value") - F.col(f"_v{lag}"))
+    enough = F.col("_pn") >= min_prior
+    agg = (agg.withColumn("prior_min", F.when(enough, F.col("_pmin")))
+           .withColumn("prior_max", F.when(enough, F.col("_pmax")))
+           .withColumn("breakout", F.when(F.col("value") > F.col("prior_max"), F.lit("high"))
+                       .when(F.col("value") < F.col("prior_min"), F.lit("low")))
+           .withColumn("base", F.coalesce("_vm", "_oldest"))
+           .withColumn("momentum", F.col("value") - F.col("base")))
+    agg = agg.withColumn("trend", F.when(F.col("momentum") > band, F.lit("accel"))
+                         .when(F.col("momentum") < -band, F.lit("decel")).otherwise(F.lit("flat")))
+    return agg.drop(*[c for c in agg.columns if c.startswith("_")])
+
+
 def range_breakouts(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Latest row per series, flagged when outside its prior 52-row range."""
-    return latest_per_series(with_breakout(rows, keys), keys)
+    return latest_stats(rows, keys, lags=(1,))
 
 
 def momentum(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Latest row per series with its four-row momentum and trend label."""
-    return latest_per_series(with_momentum(rows, keys), keys)
+    return latest_stats(rows, keys, lags=(1,))
 
 
 def downsample(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, last: int = 730,

@@ -30,7 +30,7 @@ def _rig_detector(gas: DataFrame, threshold: float = 20.0) -> DataFrame:
 DETECTORS = (("storage_print", _storage_detector), ("rig_move", _rig_detector))
 
 
-def detect_events(gas: DataFrame, failures: list | None = None) -> DataFrame:
+def detect_all_events(gas: DataFrame, failures: list | None = None) -> DataFrame:
     """Union of every detector's events; a failing detector is skipped and recorded.
 
     ``failures`` (when given) receives ``(kind, error)`` for each detector
@@ -53,10 +53,10 @@ def detect_events(gas: DataFrame, failures: list | None = None) -> DataFrame:
     return out.dropDuplicates(["dedup_key"])
 
 
-def alert_run(gas: DataFrame, ledger: DataFrame, log_df: DataFrame, now: dt.datetime, include_health: bool = False,
+def compose_alerts(gas: DataFrame, ledger: DataFrame, log_df: DataFrame, now: dt.datetime, include_health: bool = False,
               ttl_days: int = alerts.TTL_DAYS) -> DataFrame:
     """Gate detected events against the ledger and build the message bodies."""
-    events = alerts.gate_events(detect_events(gas), ledger, now, ttl_days)
+    events = alerts.gate_events(detect_all_events(gas), ledger, now, ttl_days)
     body = F.col("html_body")
     if include_health:
         digest = health.digest_text(health.failure_digest(log_df))
@@ -87,9 +87,9 @@ def rig_move_event(spark: SparkSession, folder: str) -> DataFrame:
     return _rig_detector(gas_series(spark, folder, "baker_hughes_weekly"))
 
 
-def detect_events_job(spark: SparkSession, folder: str) -> DataFrame:
+def detect_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every event that fires over the curated data."""
-    return detect_events(gas_series(spark, folder))
+    return detect_all_events(gas_series(spark, folder))
 
 
 def health_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +124,7 @@ def dedup_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.select("attempt_id", "dedup_key", "decision")
 
 
-def alert_run_job(spark: SparkSession, folder: str) -> DataFrame:
+def alert_run(spark: SparkSession, folder: str) -> DataFrame:
     """Detect, gate against the ledger, queue to the outbox and update the ledger.
 
     ``now`` is the latest ``ingested_at`` of the curated data.
@@ -133,7 +133,7 @@ def alert_run_job(spark: SparkSession, folder: str) -> DataFrame:
     now = gas.agg(F.max("ingested_at").alias("t")).first()["t"]
     ledger = read_table(spark, folder, "alert_ledger")
     root = new_output_dir(spark, "alerts")
-    alert_run(gas, ledger, read_table(spark, folder, "health_log"), now).write.parquet(f"{root}/decisions")
+    compose_alerts(gas, ledger, read_table(spark, folder, "health_log"), now).write.parquet(f"{root}/decisions")
     decisions = spark.read.parquet(f"{root}/decisions")
     decisions.filter(F.col("decision") == "queued").write.parquet(f"{root}/outbox")
     ledger_after_run(ledger, decisions, now).write.parquet(f"{root}/ledger")

@@ -29,7 +29,7 @@ def content_hash(df: DataFrame) -> DataFrame:
                                                 F.lit(HASH_MODULUS)).cast("bigint")), 8, "0")).alias("hash"))
 
 
-def export_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.datetime | None = None) -> DataFrame:
+def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.datetime | None = None) -> DataFrame:
     """Write datasets and current health as a new bundle version, then its manifest.
 
     Rows are range-partitioned by ``(dataset, period)`` and sorted within
@@ -57,8 +57,8 @@ def export_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.da
     return spark.read.parquet(f"{path}/summary")
 
 
-def export_bundle_job(spark: SparkSession, folder: str) -> DataFrame:
+def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every curated dataset and current health as a bundle."""
     gas = gas_series(spark, folder)
     generated = gas.agg(F.max("ingested_at").alias("t")).first()["t"]
-    return export_bundle(gas, read_table(spark, folder, "health_log"), new_output_dir(spark, "bundle"), generated)
+    return write_bundle(gas, read_table(spark, folder, "health_log"), new_output_dir(spark, "bundle"), generated)
