@@ -64,30 +64,6 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int =
             .withColumn("mean_52", F.avg("value").over(frame)))
 
 
-def with_breakout(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int = 52,
-                  min_prior: int = 4) -> DataFrame:
-    """Add the prior ``n``-row range and a ``high``/``low`` breakout flag per row."""
-    frame = _ordered(keys).rowsBetween(-n, -1)
-    enough = F.count("value").over(frame) >= min_prior
-    out = (rows.withColumn("prior_min", F.when(enough, F.min("value").over(frame)))
-           .withColumn("prior_max", F.when(enough, F.max("value").over(frame))))
-    return out.withColumn(
-        "breakout",
-        F.when(F.col("value") > F.col("prior_max"), F.lit("high"))
-        .when(F.col("value") < F.col("prior_min"), F.lit("low")))
-
-
-def with_momentum(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int = 4,
-                  band: float = 1.0) -> DataFrame:
-    """Value minus ``n`` rows earlier, or minus the first row in short series."""
-    w = _ordered(keys)
-    first = F.first("value").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    out = rows.withColumn("base", F.coalesce(F.lag("value", n).over(w), first))
-    out = out.withColumn("momentum", F.col("value") - F.col("base"))
-    return out.withColumn("trend", F.when(F.col("momentum") > band, F.lit("accel"))
-                          .when(F.col("momentum") < -band, F.lit("decel")).otherwise(F.lit("flat")))
-
-
 def latest_per_series(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Keep each series' latest row (computed windows are kept)."""
     latest = F.max("period").over(Window.partitionBy(*keys))
