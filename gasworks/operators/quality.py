@@ -13,16 +13,24 @@ from gasworks.operators.windows import latest_stats
 
 
 def dataset_summary(gas: DataFrame) -> DataFrame:
-    """Per dataset: rows, period range, series, regions, rollups, granular rows, destinations."""
+    """Per dataset: rows, period range, series, regions, rollups, granular rows, destinations.
+
+    Rows are first combined per series (map-side), so the per-dataset step
+    counts series without a distinct aggregate and merges small region sets.
+    """
     sid = F.col("series_id")
     destination = (sid.startswith("lng_export_") & (sid != "lng_export_total")
                    & ~sid.startswith("lng_export_region_"))
-    return gas.groupBy("dataset").agg(
-        F.count("*").alias("rows"), F.min("period").alias("first_period"), F.max("period").alias("latest_period"),
-        F.count_distinct("series_id").alias("series"), F.sort_array(F.collect_set("region")).alias("regions"),
-        F.count_if(sid.startswith("bh_rollup_")).alias("rollup_rows"),
-        F.count_if(sid.startswith("bh_granular_")).alias("granular_rows"),
-        F.count_distinct(F.when(destination, sid)).alias("destinations"))
+    per_series = gas.groupBy("dataset", "series_id").agg(
+        F.count("*").alias("n"), F.min("period").alias("lo"), F.max("period").alias("hi"),
+        F.collect_set("region").alias("regions"))
+    return per_series.groupBy("dataset").agg(
+        F.sum("n").alias("rows"), F.min("lo").alias("first_period"), F.max("hi").alias("latest_period"),
+        F.count("*").alias("series"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("regions")))).alias("regions"),
+        F.sum(F.when(sid.startswith("bh_rollup_"), F.col("n")).otherwise(0)).alias("rollup_rows"),
+        F.sum(F.when(sid.startswith("bh_granular_"), F.col("n")).otherwise(0)).alias("granular_rows"),
+        F.count_if(destination).alias("destinations"))
 
 
 def _rule_date(kind: str, amount: int, period, published):
