@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import time
 
 import pytest
@@ -22,8 +21,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("gasworks-tests", master="local[*]", conf={
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
-        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="gasworks-test-")})
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
