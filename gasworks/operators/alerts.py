@@ -12,34 +12,53 @@ TTL_DAYS = 7
 LEDGER_RETENTION_DAYS = 30
 
 
+def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
+    """Per key, the ordered successful sends of the replay, ledger send first.
+
+    Only attempts with ``send_ok`` can change the clock, and one that lands
+    inside the TTL of the last send changes nothing, so the fold runs over
+    a key's deliverable attempts and keeps only the sends: at most one per
+    TTL window, so the state stays bounded by the calendar span.
+    """
+    ttl = ttl_days * DAY_MICROS
+    ok = (attempts.filter(F.col("send_ok"))
+          .select("dedup_key", F.struct(F.unix_micros("attempted_at").alias("t"), "attempt_id").alias("a"))
+          .groupBy("dedup_key").agg(F.sort_array(F.collect_list("a")).alias("_ok")))
+    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
+    keys = ok.join(last, ["dedup_key"], "full")
+    send_type = "array<struct<t:bigint,attempt_id:bigint>>"
+    init = F.struct(F.col("_ledger").alias("last"), F.array().cast(send_type).alias("sends"))
+
+    def step(acc, a):
+        fires = acc["last"].isNull() | ((a["t"] - acc["last"]) >= F.lit(ttl))
+        return F.when(fires, F.struct(a["t"].alias("last"), F.array_append(acc["sends"], a).alias("sends"))).otherwise(acc)
+
+    folded = keys.select("dedup_key", "_ledger",
+                         F.aggregate(F.coalesce("_ok", F.array().cast(send_type)), init, step)["sends"].alias("sends"))
+    return folded
+
+
 def dedup_alerts(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
     """Replay attempts per key: ``sent``, ``suppressed`` or ``failed``.
 
     An attempt is suppressed while less than ``ttl_days`` have passed since
     the key's last successful send (from the ledger or earlier in the
     replay); suppressed and failed attempts never reset the clock. The
-    clock depends on earlier decisions, so each key's attempts are folded
-    in order with the built-in ``aggregate`` function, JVM-side.
+    clock depends on earlier decisions, so each key's sends are found by a
+    fold (:func:`send_times`); every attempt then compares itself with the
+    last send before it. That join is on the key, and adaptive execution
+    splits a key with very many attempts across tasks.
     """
     ttl = ttl_days * DAY_MICROS
-    per_key = (attempts.select("dedup_key", F.struct(F.unix_micros("attempted_at").alias("t"), "attempt_id",
-                                                     "send_ok").alias("a"))
-               .groupBy("dedup_key").agg(F.sort_array(F.collect_list("a")).alias("_a")))
-    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_sent"))
-    per_key = per_key.join(last, ["dedup_key"], "left")
-    init = F.struct(F.col("_sent").alias("last"),
-                    F.array().cast("array<struct<attempt_id:bigint,decision:string>>").alias("out"))
-
-    def step(acc, a):
-        suppressed = acc["last"].isNotNull() & ((a["t"] - acc["last"]) < F.lit(ttl))
-        decision = F.when(suppressed, F.lit("suppressed")).when(a["send_ok"], F.lit("sent")).otherwise(F.lit("failed"))
-        new_last = F.when(~suppressed & a["send_ok"], a["t"]).otherwise(acc["last"])
-        out = F.array_append(acc["out"], F.struct(a["attempt_id"].alias("attempt_id"), decision.alias("decision")))
-        return F.struct(new_last.alias("last"), out.alias("out"))
-
-    folded = per_key.select("dedup_key", F.aggregate("_a", init, step).alias("_r"))
-    return folded.select("dedup_key", F.explode("_r.out").alias("d")).select(
-        "d.attempt_id", "dedup_key", "d.decision")
+    sends = send_times(attempts, ledger, ttl_days)
+    rows = attempts.select("attempt_id", "dedup_key", "send_ok", F.unix_micros("attempted_at").alias("_t"))
+    joined = rows.join(sends, ["dedup_key"], "left")
+    before = F.filter(F.coalesce("sends", F.array()), lambda s: (s["t"] < F.col("_t"))
+                      | ((s["t"] == F.col("_t")) & (s["attempt_id"] < F.col("attempt_id"))))
+    prev = F.coalesce(F.try_element_at(before, F.lit(-1))["t"], F.col("_ledger"))
+    decision = (F.when(prev.isNotNull() & ((F.col("_t") - prev) < F.lit(ttl)), F.lit("suppressed"))
+                .when(F.col("send_ok"), F.lit("sent")).otherwise(F.lit("failed")))
+    return joined.select("attempt_id", "dedup_key", decision.alias("decision"))
 
 
 def updated_ledger(attempts: DataFrame, ledger: DataFrame, decisions: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasworks.functions.lookups import FRESHNESS_RULES
@@ -90,3 +90,23 @@ def series_kpis(gas: DataFrame) -> DataFrame:
     return latest_stats(current_rows(gas, keys), keys, lags=(1, 52)).select(
         *keys, "period", "value", "change_1", "change_52", "min_52", "max_52", "mean_52", "breakout",
         "momentum", "trend")
+
+
+def curated_revisions(gas: DataFrame) -> DataFrame:
+    """Per dataset and run: observations written, how many revised an earlier run, and by how much.
+
+    An observation is a ``(series_id, region, period)`` of a dataset; its
+    value in a run is the largest the run wrote. A run revises it when an
+    earlier run wrote another value. Runs per observation are few, so the
+    window over an observation's runs stays small; copies are combined
+    map-side first.
+    """
+    keys = ("dataset", "series_id", "region", "period")
+    per_run = gas.groupBy(*keys, "ingested_at").agg(F.max("value").alias("value"))
+    w = Window.partitionBy(*keys).orderBy("ingested_at")
+    prev = F.lag("value").over(w)
+    changes = per_run.withColumn("_delta", F.when(prev.isNotNull() & (prev != F.col("value")),
+                                                  F.abs(F.col("value") - prev)))
+    return changes.groupBy("dataset", "ingested_at").agg(
+        F.count("*").alias("observations"), F.count("_delta").alias("revised"),
+        F.avg("_delta").alias("mean_abs_revision"), F.max("_delta").alias("max_abs_revision"))

@@ -312,6 +312,11 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.source_freshness(gas_series(spark, folder), reference_time(spark, folder))
 
 
+def curated_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many observations each run revised, per dataset, and by how much."""
+    return quality.curated_revisions(gas_series(spark, folder))
+
+
 def series_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Key figures at the latest row of every series of every dataset."""
     return quality.series_kpis(gas_series(spark, folder))
