@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from gasworks.operators import alerts, asof, divergence, eu, gates, quality, seasonal, storage, windows
 from gasworks.operators.current import current_rows
