@@ -3,39 +3,84 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gasworks.session import shared_dir
+
 DAY_MICROS = 86_400_000_000
 TTL_DAYS = 7
 LEDGER_RETENTION_DAYS = 30
 
 
-def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
-    """Per key, the ordered successful sends of the replay, ledger send first.
+def ttl_bucket(micros: str, ttl: int):
+    """Index of the TTL-wide time bucket of a microsecond timestamp (exact integer division)."""
+    return F.expr(f"({micros} - pmod({micros}, {ttl})) div {ttl}")
+
 
-    Only attempts with ``send_ok`` can change the clock, and one that lands
-    inside the TTL of the last send changes nothing, so the fold runs over
-    a key's deliverable attempts and keeps only the sends: at most one per
-    TTL window, so the state stays bounded by the calendar span.
+def _successors(deliverable: DataFrame, ttl: int) -> DataFrame:
+    """For each deliverable attempt, the first deliverable attempt of its key at or after ``t + ttl``.
+
+    Time is cut into buckets one TTL wide, so the successor lies in the next
+    bucket or, failing that, is the first attempt of the first non-empty
+    bucket after it. The in-bucket search is an as-of window partitioned by
+    ``(key, bucket)``; the bucket-level lookup works on one row per
+    non-empty bucket. A key with very many attempts is thus spread over its
+    buckets instead of landing in one task.
     """
-    ttl = ttl_days * DAY_MICROS
-    ok = (attempts.filter(F.col("send_ok"))
-          .select("dedup_key", F.struct(F.unix_micros("attempted_at").alias("t"), "attempt_id").alias("a"))
-          .groupBy("dedup_key").agg(F.sort_array(F.collect_list("a")).alias("_ok")))
-    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
-    keys = ok.join(last, ["dedup_key"], "full")
-    send_type = "array<struct<t:bigint,attempt_id:bigint>>"
-    init = F.struct(F.col("_ledger").alias("last"), F.array().cast(send_type).alias("sends"))
+    first = deliverable.groupBy("dedup_key", "b").agg(F.min(F.struct("t", "id")).alias("first"))
+    after = Window.partitionBy("dedup_key").orderBy("b").rangeBetween(2, Window.unboundedFollowing)
+    skip = first.select("dedup_key", "b", F.min(F.struct("b", "first")).over(after)["first"].alias("_skip"))
+    obs = deliverable.select("dedup_key", F.col("b").alias("c"), F.col("t").alias("_t"), F.lit(0).alias("_k"),
+                             F.col("id").alias("_id"), F.struct("t", "id").alias("_obs"))
+    probes = deliverable.select("dedup_key", (F.col("b") + 1).alias("c"), (F.col("t") + F.lit(ttl)).alias("_t"),
+                                F.lit(1).alias("_k"), F.col("id").alias("_id"))
+    w = (Window.partitionBy("dedup_key", "c").orderBy(F.desc("_t"), "_k", F.desc("_id"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    found = (obs.unionByName(probes, allowMissingColumns=True)
+             .withColumn("_near", F.last("_obs", ignorenulls=True).over(w)).filter(F.col("_k") == 1)
+             .select("dedup_key", (F.col("c") - 1).alias("b"), F.col("_id").alias("id"), "_near"))
+    return (found.join(skip, ["dedup_key", "b"], "left")
+            .select("dedup_key", "id", F.coalesce(F.col("_near.id"), F.col("_skip.id")).alias("nxt")))
 
-    def step(acc, a):
-        fires = acc["last"].isNull() | ((a["t"] - acc["last"]) >= F.lit(ttl))
-        return F.when(fires, F.struct(a["t"].alias("last"), F.array_append(acc["sends"], a).alias("sends"))).otherwise(acc)
 
-    folded = keys.select("dedup_key", "_ledger",
-                         F.aggregate(F.coalesce("_ok", F.array().cast(send_type)), init, step)["sends"].alias("sends"))
-    return folded
+def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
+    """Every successful send of the replay: ``dedup_key``, ``id``, ``t`` (micros), ``b`` (TTL bucket).
+
+    Only deliverable attempts can become sends; the first send of a key is
+    its first deliverable attempt at least a TTL after the ledger's send, and
+    each later one is the successor of the previous (:func:`_successors`).
+    The chain is marked by pointer doubling: round ``k`` follows pointers
+    that jump ``2^k`` sends, so a key with ``n`` sends needs ``log2(n)``
+    rounds of joins on attempt ids, each spread evenly over tasks. A bucket
+    holds at most one send, so the rounds needed are bounded by the number
+    of TTL buckets of the calendar span.
+    """
+    spark = attempts.sparkSession
+    ttl = ttl_days * DAY_MICROS
+    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
+    deliverable = (attempts.filter(F.col("send_ok"))
+                   .select("dedup_key", F.col("attempt_id").alias("id"), F.unix_micros("attempted_at").alias("t"))
+                   .withColumn("b", ttl_bucket("t", ttl)))
+    eligible = F.col("_ledger").isNull() | (F.col("t") >= F.col("_ledger") + F.lit(ttl))
+    start = (deliverable.join(last, ["dedup_key"], "left")
+             .groupBy("dedup_key").agg(F.min(F.when(eligible, F.struct("t", "id"))).alias("_s"))
+             .filter(F.col("_s").isNotNull()).select("dedup_key", F.col("_s.id").alias("id")))
+    jump = _successors(deliverable, ttl).select("id", "nxt")
+    buckets = deliverable.groupBy("dedup_key").agg(F.count_distinct("b").alias("n")).agg(F.max("n")).first()[0] or 0
+    shared_dir(spark)
+    reached = start
+    rounds = max(1, math.ceil(math.log2(buckets + 1)))
+    for round_no in range(rounds):
+        moved = reached.join(jump, ["id"]).filter(F.col("nxt").isNotNull()).select("dedup_key", F.col("nxt").alias("id"))
+        reached = reached.unionByName(moved).distinct()
+        twice = jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"), "left")
+        jump = twice.select(F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt"))
+        if round_no % 3 == 2 and round_no < rounds - 1:
+            reached, jump = reached.checkpoint(), jump.checkpoint()
+    return reached.join(deliverable.select("id", "t", "b"), ["id"])
 
 
 def dedup_alerts(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
@@ -43,20 +88,28 @@ def dedup_alerts(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAY
 
     An attempt is suppressed while less than ``ttl_days`` have passed since
     the key's last successful send (from the ledger or earlier in the
-    replay); suppressed and failed attempts never reset the clock. The
-    clock depends on earlier decisions, so each key's sends are found by a
-    fold (:func:`send_times`); every attempt then compares itself with the
-    last send before it. That join is on the key, and adaptive execution
-    splits a key with very many attempts across tasks.
+    replay); suppressed and failed attempts never reset the clock. With the
+    sends known (:func:`send_times`), an attempt only needs the send of its
+    own and the previous TTL bucket, so the final joins are on
+    ``(key, bucket)`` and spread a busy key over its buckets.
     """
     ttl = ttl_days * DAY_MICROS
     sends = send_times(attempts, ledger, ttl_days)
-    rows = attempts.select("attempt_id", "dedup_key", "send_ok", F.unix_micros("attempted_at").alias("_t"))
-    joined = rows.join(sends, ["dedup_key"], "left")
-    before = F.filter(F.coalesce("sends", F.array()), lambda s: (s["t"] < F.col("_t"))
-                      | ((s["t"] == F.col("_t")) & (s["attempt_id"] < F.col("attempt_id"))))
-    prev = F.coalesce(F.try_element_at(before, F.lit(-1))["t"], F.col("_ledger"))
-    decision = (F.when(prev.isNotNull() & ((F.col("_t") - prev) < F.lit(ttl)), F.lit("suppressed"))
+    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
+    rows = (attempts.select("attempt_id", "dedup_key", "send_ok", F.unix_micros("attempted_at").alias("_t"))
+            .withColumn("b", ttl_bucket("_t", ttl)))
+    same = sends.select("dedup_key", "b", F.col("id").alias("_id0"), F.col("t").alias("_t0"))
+    prev = sends.select("dedup_key", (F.col("b") + 1).alias("b"), F.col("id").alias("_id1"), F.col("t").alias("_t1"))
+    joined = (rows.join(last, ["dedup_key"], "left").join(same, ["dedup_key", "b"], "left")
+              .join(prev, ["dedup_key", "b"], "left"))
+
+    def recent(t_col: str, id_col: str):
+        before = (F.col(t_col) < F.col("_t")) | ((F.col(t_col) == F.col("_t")) & (F.col(id_col) < F.col("attempt_id")))
+        return F.coalesce(before & (F.col("_t") - F.col(t_col) < F.lit(ttl)), F.lit(False))
+
+    by_ledger = F.coalesce(F.col("_t") - F.col("_ledger") < F.lit(ttl), F.lit(False))
+    decision = (F.when(F.col("attempt_id") == F.col("_id0"), F.lit("sent"))
+                .when(by_ledger | recent("_t0", "_id0") | recent("_t1", "_id1"), F.lit("suppressed"))
                 .when(F.col("send_ok"), F.lit("sent")).otherwise(F.lit("failed")))
     return joined.select("attempt_id", "dedup_key", decision.alias("decision"))
 
