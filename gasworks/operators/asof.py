@@ -19,22 +19,8 @@ from gasworks.functions.dates import year_ago
 from gasworks.operators.current import SERIES_KEYS
 
 
-def nearest_rows(data: DataFrame, probes: DataFrame, keys: Sequence[str], probe_col: str,
-                 before_col: str | None = None) -> DataFrame:
-    """Attach to each probe row the nearest observation of its series.
-
-    ``data`` has ``keys``, ``period`` and ``value``; ``probes`` has ``keys``,
-    ``probe_col`` and any other columns, which are kept. Ties go to the
-    earlier observation. When ``before_col`` names a probe column, only
-    observations strictly before it are candidates. Adds ``match_period``,
-    ``match_value`` and ``distance_days``.
-    """
-    probe_cols = [c for c in probes.columns if c not in keys]
-    obs = data.select(*keys, F.col("period").alias("_t"), F.lit(0).alias("_kind"),
-                      F.struct(F.col("period").alias("p"), F.col("value").alias("v")).alias("_obs"))
-    prb = probes.select(*keys, F.col(probe_col).alias("_t"), F.lit(1).alias("_kind"),
-                        F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"))
-    both = obs.unionByName(prb, allowMissingColumns=True)
+def _match(both: DataFrame, keys: Sequence[str], probe_cols: Sequence[str], before_col: str | None) -> DataFrame:
+    """Resolve unioned observation (``_kind`` 0) and probe (``_kind`` 1) rows to nearest matches."""
     run = Window.unboundedPreceding
     fwd = Window.partitionBy(*keys).orderBy("_t", "_kind").rowsBetween(run, 0)
     bwd = Window.partitionBy(*keys).orderBy(F.desc("_t"), "_kind").rowsBetween(run, 0)
@@ -57,6 +43,48 @@ def nearest_rows(data: DataFrame, probes: DataFrame, keys: Sequence[str], probe_
     return out.drop("_t", "_before", "_after")
 
 
+def _observation(period, value):
+    return F.struct(period.alias("p"), value.alias("v"))
+
+
+def nearest_rows(data: DataFrame, probes: DataFrame, keys: Sequence[str], probe_col: str,
+                 before_col: str | None = None) -> DataFrame:
+    """Attach to each probe row the nearest observation of its series.
+
+    ``data`` has ``keys``, ``period`` and ``value``; ``probes`` has ``keys``,
+    ``probe_col`` and any other columns, which are kept. Ties go to the
+    earlier observation. When ``before_col`` names a probe column, only
+    observations strictly before it are candidates. Adds ``match_period``,
+    ``match_value`` and ``distance_days``.
+    """
+    probe_cols = [c for c in probes.columns if c not in keys]
+    obs = data.select(*keys, F.col("period").alias("_t"), F.lit(0).alias("_kind"),
+                      _observation(F.col("period"), F.col("value")).alias("_obs"))
+    prb = probes.select(*keys, F.col(probe_col).alias("_t"), F.lit(1).alias("_kind"),
+                        F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"))
+    return _match(obs.unionByName(prb, allowMissingColumns=True), keys, probe_cols, before_col)
+
+
+def nearest_to_shifted(rows: DataFrame, target, keys: Sequence[str], before_own: bool) -> DataFrame:
+    """Each row's nearest observation to ``target`` (a date expression of the row).
+
+    Every row yields its observation and its probe through one ``explode``,
+    so the input is evaluated once. With ``before_own`` only observations
+    strictly before the row's own period are candidates. Keeps ``period``
+    and ``value`` and adds the match columns.
+    """
+    obs_type = "struct<p:date,v:double>"
+    probe = F.struct(F.col("period").alias("period"), F.col("value").alias("value"))
+    items = F.array(
+        F.struct(F.col("period").alias("_t"), F.lit(0).alias("_kind"),
+                 _observation(F.col("period"), F.col("value")).alias("_obs"),
+                 F.lit(None).cast("struct<period:date,value:double>").alias("_probe")),
+        F.struct(target.alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(obs_type).alias("_obs"),
+                 probe.alias("_probe")))
+    both = rows.select(*keys, F.explode(items).alias("_e")).select(*keys, "_e.*")
+    return _match(both, keys, ["period", "value"], "period" if before_own else None)
+
+
 def nearest_observation(rows: DataFrame, probes: Sequence[dt.date],
                         keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """For each series and probe date, the observation closest in time."""
@@ -76,8 +104,7 @@ def year_over_year(rows: DataFrame, tolerance_days: int | Column | None,
     (``None`` means unlimited). Adds ``ya_period``, ``ya_value``,
     ``yoy_change`` and ``yoy_pct`` (null on a zero base).
     """
-    probes = rows.select(*keys, year_ago("period").alias("_target"), "period", "value")
-    out = nearest_rows(rows, probes, keys, "_target", before_col="period")
+    out = nearest_to_shifted(rows, year_ago("period"), keys, before_own=True)
     if tolerance_days is None:
         ok = F.col("match_period").isNotNull()
     else:
@@ -87,4 +114,4 @@ def year_over_year(rows: DataFrame, tolerance_days: int | Column | None,
            .withColumn("ya_value", F.when(ok, F.col("match_value")))
            .withColumn("yoy_change", F.col("value") - F.col("ya_value")))
     out = out.withColumn("yoy_pct", F.when(F.col("ya_value") != 0, F.col("yoy_change") / F.col("ya_value") * 100.0))
-    return out.drop("_target", "match_period", "match_value", "distance_days")
+    return out.drop("match_period", "match_value", "distance_days")

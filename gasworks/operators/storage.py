@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gasworks.functions.dates import iso_week, seasonal_window
 from gasworks.functions.lookups import SUMMED_TOTAL_LABEL, TOTAL_REGION_PRIORITY
 from gasworks.functions.text import signed_int
-from gasworks.operators.asof import nearest_rows, year_over_year
+from gasworks.operators.asof import nearest_to_shifted, year_over_year
 from gasworks.operators.current import current_rows
 from gasworks.operators.seasonal import same_week_average, sorted_quantile, with_seasonal_mean
 from gasworks.operators.series import total_by_max
@@ -76,8 +76,8 @@ def storage_print_event(storage: DataFrame, lookback_days: int = 364) -> DataFra
     ``lookback_days`` before, with no tolerance and ties to the earlier one.
     """
     totals = as_one_series(total_by_priority(storage).select("period", F.col("total").alias("value")))
-    probes = totals.select(*ONE, F.date_sub("period", lookback_days).alias("_target"), "period", "value")
-    ya = nearest_rows(totals, probes, ONE, "_target").select(*ONE, "period", F.col("match_value").alias("ya_total"))
+    ya = nearest_to_shifted(totals, F.date_sub("period", lookback_days), ONE, before_own=False).select(
+        *ONE, "period", F.col("match_value").alias("ya_total"))
     swa = same_week_average(totals, ONE).select(*ONE, "period", F.col("same_week_avg").alias("avg5"))
     rows = lag_deltas(totals, ONE, lags=(1,), pct_lags=())
     latest = _keep_latest(rows, min_rows=2).join(ya, [*ONE, "period"]).join(swa, [*ONE, "period"])
