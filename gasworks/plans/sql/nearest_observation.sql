@@ -4,4 +4,4 @@ p AS (SELECT unnest([DATE '2015-06-01', DATE '2020-02-29', DATE '2023-07-04', DA
 m AS (SELECT c.series_id, c.region, p.probe, c.period, c.value, abs(c.period - p.probe) AS distance_days,
         row_number() OVER (PARTITION BY c.dataset, c.series_id, c.region, p.probe ORDER BY abs(c.period - p.probe), c.period) AS rn
       FROM cur c CROSS JOIN p)
-SELECT series_id, region, probe, period, value, distance_days FROM m WHERE rn = 1
+SELECT series_id, region, probe, period, value, CAST(distance_days AS INTEGER) AS distance_days FROM m WHERE rn = 1
