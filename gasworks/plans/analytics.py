@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasworks.functions.lookups import DEFAULT_YOY_TOLERANCE_DAYS, YOY_TOLERANCE_DAYS
+from gasworks.functions.lookups import BASIN_SLUGS, DEFAULT_YOY_TOLERANCE_DAYS, YOY_TOLERANCE_DAYS
 from gasworks.operators import asof, eu, exports, quality, rigs, seasonal, series, storage, supply, windows
 from gasworks.operators.current import current_rows
 from gasworks.operators.divergence import classify_regime as _classify_regime
@@ -81,8 +81,6 @@ def last_n(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Gas rig counts of all listed basins on their common weeks, gaps as zero."""
-    from gasworks.functions.lookups import BASIN_SLUGS
-
     members = [f"bh_rollup_basin_{s}_gas" for s in BASIN_SLUGS]
     rows = _dataset_current(spark, folder, "baker_hughes_weekly")
     return series.align_periods(rows, members)
