@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gasworks.operators import seasonal
 from gasworks.operators.current import current_rows
 from gasworks.plans import alerting, analytics, bundle, curation, landing
-from gasworks.plans.publish import publish_dataset, read_dataset, read_health
+from gasworks.plans.publish import publish_dataset, read_curated, read_dataset, read_health
 from gasworks.session import new_output_dir
 from gasworks.sources import workbooks
 from gasworks.tables import gas_series
@@ -206,3 +206,12 @@ def test_curate_rigs_is_union_of_parts(spark, sf001):
 def test_trailing_range_and_last_n_shapes(spark, sf001):
     last = analytics.last_n(spark, sf001)
     assert last.agg(F.max("rank")).first()[0] <= 12
+
+
+def test_read_curated_tags_datasets_and_skips_missing(spark, sf001):
+    root = new_output_dir(spark, "curated-test")
+    curation.curate_storage_run(spark, spark.read.parquet(f"{sf001}/api_responses.parquet"), root)
+    curation.curate_supply_run(spark, spark.read.parquet(f"{sf001}/api_responses.parquet"), root)
+    both = read_curated(spark, root, ["eia_storage", "eia_supply", "gie_agsi"])
+    counts = {r.dataset: r["count"] for r in both.groupBy("dataset").count().collect()}
+    assert set(counts) == {"eia_storage", "eia_supply"} and all(n > 0 for n in counts.values())
