@@ -16,6 +16,17 @@ from gasworks.tables import gas_series, read_table
 HASH_MODULUS = 1 << 32
 
 
+def row_hash(columns: list[str]) -> F.Column:
+    """A row's 32-bit hash as a decimal, ready to be summed exactly."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(HASH_MODULUS)).cast("decimal(38,0)")
+
+
+def hash_text(total) -> F.Column:
+    """Sum of row hashes reduced modulo 2^32, as 8 lower-case hex digits."""
+    reduced = F.pmod(F.coalesce(total, F.lit(0).cast("decimal(38,0)")), F.lit(HASH_MODULUS)).cast("bigint")
+    return F.lower(F.lpad(F.hex(reduced), 8, "0"))
+
+
 def content_hash(df: DataFrame) -> DataFrame:
     """An 8-hex-digit hash of all rows that ignores their order.
 
@@ -23,10 +34,7 @@ def content_hash(df: DataFrame) -> DataFrame:
     (repeated rows count each time) and reduced modulo 2^32. The sum is a
     plain aggregate, combined map-side.
     """
-    h = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(HASH_MODULUS)).cast("decimal(38,0)")
-    total = F.sum(h)
-    return df.agg(F.lower(F.lpad(F.hex(F.pmod(F.coalesce(total, F.lit(0).cast("decimal(38,0)")),
-                                                F.lit(HASH_MODULUS)).cast("bigint")), 8, "0")).alias("hash"))
+    return df.agg(hash_text(F.sum(row_hash(df.columns))).alias("hash"))
 
 
 def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.datetime | None = None) -> DataFrame:
@@ -36,7 +44,8 @@ def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.dat
     partitions, so each dataset's files are in period order without a
     single-task sort. The manifest is written last and names the version,
     so a reader following the newest manifest never sees a partial bundle.
-    Returns the per-dataset summary.
+    The content hash is summed per dataset in the summary aggregate, so it
+    costs no extra pass. Returns the per-dataset summary.
     """
     spark = gas.sparkSession
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
@@ -48,13 +57,14 @@ def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.dat
      .write.partitionBy("dataset").json(f"{path}/datasets"))
     current_status(log).write.json(f"{path}/health")
     summary = gas.groupBy("dataset").agg(F.count("*").alias("row_count"), F.min("period").alias("first_period"),
-                                         F.max("period").alias("latest_period"))
+                                         F.max("period").alias("latest_period"), F.sum(row_hash(gas.columns)).alias("_h"))
     summary.write.parquet(f"{path}/summary")
-    digest = content_hash(gas).first()["hash"]
+    written = spark.read.parquet(f"{path}/summary")
+    digest = written.agg(hash_text(F.sum("_h")).alias("h")).first()["h"]
     manifest = {"bundle_url": f"bundles/{version}", "generated_at": generated_at.isoformat(), "hash": digest}
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(
         f"{root}/manifests/{version}")
-    return spark.read.parquet(f"{path}/summary")
+    return written.drop("_h")
 
 
 def export_bundle(spark: SparkSession, folder: str) -> DataFrame:
