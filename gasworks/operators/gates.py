@@ -39,38 +39,54 @@ def content_gate(downloads: DataFrame, min_bytes: int = MIN_PAYLOAD_BYTES) -> Da
 def refresh_gate(runs: DataFrame) -> DataFrame:
     """Replay each feed's runs and decide ``load`` or ``skip``.
 
-    The stored state is the last loaded run; a run is skipped when its
-    latest period equals the stored one and the feed's rule holds. The
-    state depends on earlier decisions, so each feed's runs (one small row
-    per run) are folded in order with ``aggregate``.
+    The stored state is the last loaded run, and a run is skipped only when
+    its latest period equals the stored one, so the stored period is always
+    the previous run's: a run whose period changed always loads. The replay
+    therefore splits into streaks of runs with an unchanged period, each
+    starting with a load. Within a streak the ``always`` rule skips every
+    later run, and ``stored rows at least N`` skips a run exactly when an
+    earlier run of the streak reached N (the first such run was loaded);
+    both are windows. Only ``rows within N`` depends on which runs were
+    loaded, so it is folded per streak with ``aggregate``.
     """
     rule_kind = F.lit("never")
     rule_arg = F.lit(None).cast("bigint")
     for feed, (kind, arg) in SKIP_RULES.items():
         rule_kind = F.when(F.col("feed") == feed, F.lit(kind)).otherwise(rule_kind)
         rule_arg = F.when(F.col("feed") == feed, F.lit(arg).cast("bigint")).otherwise(rule_arg)
-    per_feed = (runs.select("feed", F.struct("fetched_at", "run_id", "latest_period", "row_count").alias("r"))
-                .groupBy("feed").agg(F.sort_array(F.collect_list("r")).alias("_runs"))
-                .withColumn("_kind", rule_kind).withColumn("_arg", rule_arg))
-    state_type = "struct<loaded:boolean,latest_period:string,row_count:bigint>"
-    init = F.struct(F.lit(None).cast(state_type).alias("stored"),
+    by_feed = Window.partitionBy("feed").orderBy("fetched_at", "run_id")
+    changed = ~F.lag("latest_period").over(by_feed).eqNullSafe(F.col("latest_period"))
+    new_streak = F.coalesce(changed, F.lit(True)) | (F.row_number().over(by_feed) == 1)
+    marked = (runs.withColumn("_kind", rule_kind).withColumn("_arg", rule_arg)
+              .withColumn("_new", new_streak.cast("int"))
+              .withColumn("_streak", F.sum("_new").over(by_feed.rowsBetween(Window.unboundedPreceding, 0))))
+    in_streak = Window.partitionBy("feed", "_streak").orderBy("fetched_at", "run_id")
+    earlier = in_streak.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.when(F.col("row_count") >= F.col("_arg"), 1).otherwise(0)).over(earlier)
+    skip = (F.when(F.col("_new") == 1, F.lit(False))
+            .when(F.col("_kind") == "always", F.lit(True))
+            .when(F.col("_kind") == "stored_rows_at_least", F.coalesce(reached == 1, F.lit(False)))
+            .otherwise(F.lit(False)))
+    windowed = marked.filter(F.col("_kind") != "rows_within").withColumn(
+        "decision", F.when(skip, F.lit("skip")).otherwise(F.lit("load")))
+    folded = _fold_rows_within(marked.filter(F.col("_kind") == "rows_within"))
+    cols = ["run_id", "feed", "latest_period", "row_count", "decision"]
+    return windowed.select(*cols).unionByName(folded.select(*cols))
+
+
+def _fold_rows_within(runs: DataFrame) -> DataFrame:
+    """Decisions for feeds that skip when row counts stay within N of the stored run, per streak."""
+    per_streak = (runs.groupBy("feed", "_streak", "_arg")
+                  .agg(F.sort_array(F.collect_list(F.struct("fetched_at", "run_id", "row_count"))).alias("_runs")))
+    init = F.struct(F.lit(None).cast("bigint").alias("stored"),
                     F.array().cast("array<struct<run_id:bigint,decision:string>>").alias("out"))
 
     def step(acc, r):
-        stored = acc["stored"]
-        same = stored.isNotNull() & stored["latest_period"].eqNullSafe(r["latest_period"])
-        rule = (F.when(F.col("_kind") == "always", F.lit(True))
-                .when(F.col("_kind") == "stored_rows_at_least", stored["row_count"] >= F.col("_arg"))
-                .when(F.col("_kind") == "rows_within", F.abs(r["row_count"] - stored["row_count"]) <= F.col("_arg"))
-                .otherwise(F.lit(False)))
-        skip = same & F.coalesce(rule, F.lit(False))
-        loaded = F.struct(F.lit(True).alias("loaded"), r["latest_period"].alias("latest_period"),
-                          r["row_count"].alias("row_count"))
-        new_stored = F.when(skip, stored).otherwise(loaded)
+        skip = acc["stored"].isNotNull() & (F.abs(r["row_count"] - acc["stored"]) <= F.col("_arg"))
         out = F.array_append(acc["out"], F.struct(r["run_id"].alias("run_id"),
                                                   F.when(skip, F.lit("skip")).otherwise(F.lit("load")).alias("decision")))
-        return F.struct(new_stored.alias("stored"), out.alias("out"))
+        return F.struct(F.when(skip, acc["stored"]).otherwise(r["row_count"]).alias("stored"), out.alias("out"))
 
-    folded = per_feed.select("feed", F.aggregate("_runs", init, step).alias("_r"))
-    decisions = folded.select("feed", F.explode("_r.out").alias("d")).select("d.run_id", "d.decision")
-    return runs.join(decisions, ["run_id"]).select("run_id", "feed", "latest_period", "row_count", "decision")
+    decisions = (per_streak.select(F.explode(F.aggregate("_runs", init, step)["out"]).alias("d"))
+                 .select("d.run_id", "d.decision"))
+    return runs.join(decisions, ["run_id"])

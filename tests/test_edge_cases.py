@@ -183,3 +183,35 @@ def test_rig_count_parse(spark, text, expected):
 def test_publish_date_parse(spark, text, expected):
     df = spark.createDataFrame([(text,)], "publish_date string")
     assert df.select(rig_sources.publish_day().alias("d")).collect()[0].d == expected
+
+
+def _replay(runs):
+    rules = {"eia_supply": lambda st, r: True, "eia_storage": lambda st, r: st[1] >= 500,
+             "eia_lng": lambda st, r: st[1] >= 300, "gie_agsi": lambda st, r: abs(r[3] - st[1]) <= 10}
+    out, stored = {}, {}
+    for r in sorted(runs, key=lambda r: (r[1], r[2], r[0])):
+        run_id, feed, _, rows, period = r[0], r[1], r[2], r[3], r[4]
+        st = stored.get(feed)
+        skip = st is not None and st[0] == period and rules.get(feed, lambda s, x: False)(st, r)
+        out[run_id] = "skip" if skip else "load"
+        if not skip:
+            stored[feed] = (period, rows)
+    return out
+
+
+def test_refresh_gate_matches_a_plain_replay(spark):
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for feed in ("eia_supply", "eia_storage", "eia_lng", "gie_agsi", "other"):
+        period = 1
+        for i in range(60):
+            if rnd.random() < 0.3:
+                period += 1
+            count = rnd.choice([250, 299, 300, 450, 499, 500, 600, 1000, 1005, 1011, 1020])
+            rows.append((len(rows) + 1, feed, i, count, None if period == 3 else f"2026-{period:02d}"))
+    df = spark.createDataFrame([(r[0], r[1], dt.datetime(2026, 1, 1) + dt.timedelta(hours=r[2]), r[3], r[4]) for r in rows],
+                               "run_id bigint, feed string, fetched_at timestamp, row_count bigint, latest_period string")
+    got = {r.run_id: r.decision for r in gates.refresh_gate(df).collect()}
+    assert got == _replay([(r[0], r[1], r[2], r[3], r[4]) for r in rows])
+    assert set(got.values()) == {"load", "skip"}
