@@ -84,23 +84,23 @@ FRESHNESS_RULES = {
 YOY_TOLERANCE_DAYS = {"eia_storage": 10, "eia_lng_exports": 40}
 DEFAULT_YOY_TOLERANCE_DAYS = 7
 
-# Rig national rollups: name, and the (column, value) filters it sums.
-RIG_ROLLUPS = (
-    ("us_total", "UNITED STATES", None, None),
-    ("us_oil", "UNITED STATES", "drill_for", "Oil"),
-    ("us_gas", "UNITED STATES", "drill_for", "Gas"),
-    ("us_horizontal", "UNITED STATES", "trajectory", "Horizontal"),
-    ("us_vertical", "UNITED STATES", "trajectory", "Vertical"),
-    ("us_directional", "UNITED STATES", "trajectory", "Directional"),
-    ("us_land", "UNITED STATES", "location", "Land"),
-    ("us_offshore", "UNITED STATES", "location", "Offshore"),
-    ("us_inland_waters", "UNITED STATES", "location", "Inland Waters"),
-    ("canada_total", "CANADA", None, None),
-    ("canada_oil", "CANADA", "drill_for", "Oil"),
-    ("canada_gas", "CANADA", "drill_for", "Gas"),
-)
 US_COUNTRY = "UNITED STATES"
 CANADA_COUNTRY = "CANADA"
+# Rig national rollups: name, country, and an optional (column, value) filter on its rows.
+RIG_ROLLUPS = (
+    ("us_total", US_COUNTRY, None, None),
+    ("us_oil", US_COUNTRY, "drill_for", "Oil"),
+    ("us_gas", US_COUNTRY, "drill_for", "Gas"),
+    ("us_horizontal", US_COUNTRY, "trajectory", "Horizontal"),
+    ("us_vertical", US_COUNTRY, "trajectory", "Vertical"),
+    ("us_directional", US_COUNTRY, "trajectory", "Directional"),
+    ("us_land", US_COUNTRY, "location", "Land"),
+    ("us_offshore", US_COUNTRY, "location", "Offshore"),
+    ("us_inland_waters", US_COUNTRY, "location", "Inland Waters"),
+    ("canada_total", CANADA_COUNTRY, None, None),
+    ("canada_oil", CANADA_COUNTRY, "drill_for", "Oil"),
+    ("canada_gas", CANADA_COUNTRY, "drill_for", "Gas"),
+)
 
 # Thresholds of the classifiers.
 COVER_STATUS_BOUNDS = ((0.10, "critical"), (0.30, "low"), (0.70, "normal"), (0.90, "elevated"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasworks.functions.dates import iso_week, seasonal_window
-from gasworks.functions.lookups import SUMMED_TOTAL_LABEL, TOTAL_REGION_PRIORITY
+from gasworks.functions.lookups import COVER_STATUS_BOUNDS, SUMMED_TOTAL_LABEL, TOTAL_REGION_PRIORITY
 from gasworks.functions.text import signed_int
 from gasworks.operators.asof import nearest_to_shifted, year_over_year
 from gasworks.operators.current import current_rows
@@ -148,8 +148,8 @@ def classify_cover(cover: DataFrame, envelope: DataFrame) -> DataFrame:
     span = F.col("max") - F.col("min")
     position = F.when(F.col("min").isNull(), F.lit(None).cast("double")).when(span == 0, F.lit(0.5)).otherwise(
         (F.col("cover_days") - F.col("min")) / span)
-    status = (F.when(F.col("position").isNull(), F.lit("normal"))
-              .when(F.col("position") < 0.10, F.lit("critical")).when(F.col("position") < 0.30, F.lit("low"))
-              .when(F.col("position") < 0.70, F.lit("normal")).when(F.col("position") < 0.90, F.lit("elevated"))
-              .otherwise(F.lit("comfortable")))
+    status = F.when(F.col("position").isNull(), F.lit("normal"))
+    for bound, label in COVER_STATUS_BOUNDS:
+        status = status.when(F.col("position") < bound, F.lit(label))
+    status = status.otherwise(F.lit("comfortable"))
     return joined.withColumn("position", position).select("period", "cover_days", "position", status.alias("status"))
