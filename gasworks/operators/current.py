@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SERIES_KEYS = ("series_id", "region")
 
 
-def current_rows(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def current_rows(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, by_series: bool = False) -> DataFrame:
     """One row per ``(keys, period)``: the largest value of the latest run.
 
     Two hash aggregations: the first keeps the largest value per run
@@ -20,6 +20,12 @@ def current_rows(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     before their shuffles, so a key with very many repeated rows does not
     land whole in one task. A null key (such as a rig row without region)
     is one group.
+
+    With ``by_series`` the per-run rows are shuffled by the series keys, so
+    the second aggregate and any window over the series that follows share
+    one partitioning (one shuffle fewer). Use it when series windows follow.
     """
     per_run = df.groupBy(*keys, "period", "ingested_at").agg(F.max("value").alias("value"))
+    if by_series:
+        per_run = per_run.repartition(*keys)
     return per_run.groupBy(*keys, "period").agg(F.max_by("value", "ingested_at").alias("value"))

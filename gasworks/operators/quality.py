@@ -87,7 +87,7 @@ def series_kpis(gas: DataFrame) -> DataFrame:
     series (:func:`latest_stats`), so no frame is evaluated per row.
     """
     keys = SERIES_OF_DATASET
-    return latest_stats(current_rows(gas, keys), keys, lags=(1, 52)).select(
+    return latest_stats(current_rows(gas, keys, by_series=True), keys, lags=(1, 52)).select(
         *keys, "period", "value", "change_1", "change_52", "min_52", "max_52", "mean_52", "breakout",
         "momentum", "trend")
 

@@ -36,7 +36,7 @@ def reference_date(spark: SparkSession, folder: str) -> dt.date:
 
 
 def _all_current(spark: SparkSession, folder: str) -> DataFrame:
-    return current_rows(gas_series(spark, folder), ALL)
+    return current_rows(gas_series(spark, folder), ALL, by_series=True)
 
 
 def _dataset_current(spark: SparkSession, folder: str, dataset: str, keys=OUT) -> DataFrame:
