@@ -6,10 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def finite_number(col: Column | str) -> Column:
-    """Text or number to double; null unless it parses to a finite number."""
+    """Text or number to double; null unless it is plain decimal or scientific text.
+
+    Spark's own cast also takes forms such as ``5d`` or ``Infinity``; those
+    are rejected here, as are values that overflow to infinity.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    v = c.cast("string").try_cast("double")
+    text = c.cast("string")
+    v = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

@@ -215,3 +215,12 @@ def test_refresh_gate_matches_a_plain_replay(spark):
     got = {r.run_id: r.decision for r in gates.refresh_gate(df).collect()}
     assert got == _replay([(r[0], r[1], r[2], r[3], r[4]) for r in rows])
     assert set(got.values()) == {"load", "skip"}
+
+
+@pytest.mark.parametrize("text,expected", [("12", 12.0), (" 7.5 ", 7.5), ("-3", -3.0), ("1e3", 1000.0), (".5", 0.5),
+                                           ("5d", None), ("NaN", None), ("Infinity", None), ("1e999", None),
+                                           ("NA", None), ("-", None), ("", None), (None, None)])
+def test_finite_number(spark, text, expected):
+    from gasworks.functions.text import finite_number
+    df = spark.createDataFrame([(text,)], "v string")
+    assert df.select(finite_number("v").alias("x")).collect()[0].x == expected
