@@ -96,8 +96,12 @@ def lag_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
-    """Four-row moving average of every series."""
-    return windows.moving_average(_all_current(spark, folder), 4, ALL).select(*OUT, "period", "value", "ma")
+    """Moving average of every series: 12 rows for monthly exports, 4 rows otherwise."""
+    rows = _all_current(spark, folder)
+    short = windows.moving_average(rows, 4, ALL).withColumnRenamed("ma", "_ma4")
+    both = windows.moving_average(short, 12, ALL)
+    ma = F.when(F.col("dataset") == "eia_lng_exports", F.col("ma")).otherwise(F.col("_ma4"))
+    return both.select(*OUT, "period", "value", ma.alias("ma"))
 
 
 def rolling_total(spark: SparkSession, folder: str) -> DataFrame:
