@@ -46,9 +46,57 @@ def _successors(deliverable: DataFrame, ttl: int) -> DataFrame:
             .select("dedup_key", "id", F.coalesce(F.col("_near.id"), F.col("_skip.id")).alias("nxt")))
 
 
-def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
+FOLD_LIMIT = 100_000
+
+
+def _deliverable(attempts: DataFrame, ttl: int) -> DataFrame:
+    return (attempts.filter(F.col("send_ok"))
+            .select("dedup_key", F.col("attempt_id").alias("id"), F.unix_micros("attempted_at").alias("t"))
+            .withColumn("b", ttl_bucket("t", ttl)))
+
+
+def _send_times_folded(deliverable: DataFrame, last: DataFrame, ttl: int) -> DataFrame:
+    """Sends found by folding each key's deliverable attempts in order (one task per key).
+
+    Only deliverable attempts can change the clock, and only sends are kept
+    in the fold's state, at most one per TTL bucket.
+    """
+    ok = (deliverable.select("dedup_key", F.struct("t", "id").alias("a"))
+          .groupBy("dedup_key").agg(F.sort_array(F.collect_list("a")).alias("_ok")))
+    send_type = "array<struct<t:bigint,id:bigint>>"
+    init = F.struct(F.col("_ledger").alias("last"), F.array().cast(send_type).alias("sends"))
+
+    def step(acc, a):
+        fires = acc["last"].isNull() | ((a["t"] - acc["last"]) >= F.lit(ttl))
+        return F.when(fires, F.struct(a["t"].alias("last"), F.array_append(acc["sends"], a).alias("sends"))).otherwise(acc)
+
+    folded = ok.join(last, ["dedup_key"], "left").select(
+        "dedup_key", F.explode(F.aggregate("_ok", init, step)["sends"]).alias("s"))
+    return folded.select("dedup_key", F.col("s.id").alias("id"), F.col("s.t").alias("t"),
+                         ttl_bucket("s.t", ttl).alias("b"))
+
+
+def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS,
+               fold_limit: int = FOLD_LIMIT) -> DataFrame:
     """Every successful send of the replay: ``dedup_key``, ``id``, ``t`` (micros), ``b`` (TTL bucket).
 
+    One aggregate measures the largest key's deliverable attempts. Up to
+    ``fold_limit`` each key is folded in one task (:func:`_send_times_folded`),
+    a proven bound; above it the sends are found without gathering any key
+    (:func:`_send_times_chained`). Both give the same sends.
+    """
+    ttl = ttl_days * DAY_MICROS
+    deliverable = _deliverable(attempts, ttl)
+    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
+    largest = deliverable.groupBy("dedup_key").count().agg(F.max("count")).first()[0] or 0
+    if largest <= fold_limit:
+        return _send_times_folded(deliverable, last, ttl)
+    return _send_times_chained(deliverable, last, ttl)
+
+
+def _send_times_chained(deliverable: DataFrame, last: DataFrame, ttl: int) -> DataFrame:
+    """Sends of every key without gathering a key's attempts in one task.
+
     Only deliverable attempts can become sends; the first send of a key is
     its first deliverable attempt at least a TTL after the ledger's send, and
     each later one is the successor of the previous (:func:`_successors`).
@@ -58,12 +106,7 @@ def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS)
     holds at most one send, so the rounds needed are bounded by the number
     of TTL buckets of the calendar span.
     """
-    spark = attempts.sparkSession
-    ttl = ttl_days * DAY_MICROS
-    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
-    deliverable = (attempts.filter(F.col("send_ok"))
-                   .select("dedup_key", F.col("attempt_id").alias("id"), F.unix_micros("attempted_at").alias("t"))
-                   .withColumn("b", ttl_bucket("t", ttl)))
+    spark = deliverable.sparkSession
     eligible = F.col("_ledger").isNull() | (F.col("t") >= F.col("_ledger") + F.lit(ttl))
     start = (deliverable.join(last, ["dedup_key"], "left")
              .groupBy("dedup_key").agg(F.min(F.when(eligible, F.struct("t", "id"))).alias("_s"))
@@ -83,7 +126,8 @@ def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS)
     return reached.join(deliverable.select("id", "t", "b"), ["id"])
 
 
-def dedup_alerts(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
+def dedup_alerts(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS,
+                 fold_limit: int = FOLD_LIMIT) -> DataFrame:
     """Replay attempts per key: ``sent``, ``suppressed`` or ``failed``.
 
     An attempt is suppressed while less than ``ttl_days`` have passed since
@@ -94,7 +138,7 @@ def dedup_alerts(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAY
     ``(key, bucket)`` and spread a busy key over its buckets.
     """
     ttl = ttl_days * DAY_MICROS
-    sends = send_times(attempts, ledger, ttl_days)
+    sends = send_times(attempts, ledger, ttl_days, fold_limit)
     last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
     rows = (attempts.select("attempt_id", "dedup_key", "send_ok", F.unix_micros("attempted_at").alias("_t"))
             .withColumn("b", ttl_bucket("_t", ttl)))

@@ -142,21 +142,23 @@ def test_source_freshness_example(spark):
         assert out.next_due == D(2026, 4, 30) and out.status == status
 
 
-def test_dedup_example_sends_on_days_0_and_7(spark):
+@pytest.mark.parametrize("fold_limit", [0, 10**6], ids=["chained", "folded"])
+def test_dedup_example_sends_on_days_0_and_7(spark, fold_limit):
     base = dt.datetime(2026, 1, 1)
     rows = [(i, "k", base + dt.timedelta(days=d), True) for i, d in enumerate([0, 4, 7, 13])]
     attempts = spark.createDataFrame(rows, "attempt_id bigint, dedup_key string, attempted_at timestamp, send_ok boolean")
     ledger = spark.createDataFrame([], "dedup_key string, sent_at timestamp")
-    out = {r.attempt_id: r.decision for r in alerts.dedup_alerts(attempts, ledger).collect()}
+    out = {r.attempt_id: r.decision for r in alerts.dedup_alerts(attempts, ledger, fold_limit=fold_limit).collect()}
     assert out == {0: "sent", 1: "suppressed", 2: "sent", 3: "suppressed"}
 
 
-def test_dedup_failed_attempt_does_not_reset_clock(spark):
+@pytest.mark.parametrize("fold_limit", [0, 10**6], ids=["chained", "folded"])
+def test_dedup_failed_attempt_does_not_reset_clock(spark, fold_limit):
     base = dt.datetime(2026, 1, 1)
     rows = [(1, "k", base, False), (2, "k", base + dt.timedelta(days=1), True), (3, "k", base + dt.timedelta(days=2), True)]
     attempts = spark.createDataFrame(rows, "attempt_id bigint, dedup_key string, attempted_at timestamp, send_ok boolean")
     ledger = spark.createDataFrame([("k", base - dt.timedelta(days=10))], "dedup_key string, sent_at timestamp")
-    out = {r.attempt_id: r.decision for r in alerts.dedup_alerts(attempts, ledger).collect()}
+    out = {r.attempt_id: r.decision for r in alerts.dedup_alerts(attempts, ledger, fold_limit=fold_limit).collect()}
     assert out == {1: "failed", 2: "sent", 3: "suppressed"}
 
 

@@ -215,3 +215,14 @@ def test_read_curated_tags_datasets_and_skips_missing(spark, sf001):
     both = read_curated(spark, root, ["eia_storage", "eia_supply", "gie_agsi"])
     counts = {r.dataset: r["count"] for r in both.groupBy("dataset").count().collect()}
     assert set(counts) == {"eia_storage", "eia_supply"} and all(n > 0 for n in counts.values())
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_dedup_paths_agree(spark, request, tables):
+    from gasworks.operators import alerts
+    folder = request.getfixturevalue(tables)
+    attempts = spark.read.parquet(f"{folder}/alert_attempts.parquet")
+    ledger = spark.read.parquet(f"{folder}/alert_ledger.parquet")
+    chained = alerts.dedup_alerts(attempts, ledger, fold_limit=0)
+    folded = alerts.dedup_alerts(attempts, ledger, fold_limit=10**9)
+    assert_same(spark_result(chained), spark_result(folded))
