@@ -6,11 +6,16 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Defaults for large inputs: adaptive execution coalesces small shuffle
+# partitions (keeping the cluster's parallelism) towards 256 MB, splits skewed
+# join partitions, and scans split files into 256 MB tasks.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
