@@ -44,12 +44,17 @@ def share_of_total(current: DataFrame, periods: int = 36, min_periods: int = 3)
     return joined.select("period", "region", scaled.alias("share"), "ordinal")
 
 
-def cumulative_shares(shares: DataFrame) -> DataFrame:
-    """Stacked lower and upper share bounds per period in fixed region order."""
-    w = Window.partitionBy("period").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, -1)
+def stacked_shares(shares: DataFrame, member: str, ordinal: str = "ordinal") -> DataFrame:
+    """Lower and upper cumulative share bounds of each member per period, in ``ordinal`` order."""
+    w = Window.partitionBy("period").orderBy(ordinal).rowsBetween(Window.unboundedPreceding, -1)
     lower = F.coalesce(F.sum("share").over(w), F.lit(0.0))
     return (shares.withColumn("lower", lower).withColumn("upper", F.col("lower") + F.col("share"))
-            .select("period", "region", "share", "lower", "upper"))
+            .select("period", member, "share", "lower", "upper"))
+
+
+def cumulative_shares(shares: DataFrame) -> DataFrame:
+    """Stacked lower and upper share bounds per period in fixed region order."""
+    return stacked_shares(shares, "region")
 
 
 def share_leaders(shares: DataFrame) -> DataFrame:

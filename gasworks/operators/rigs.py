@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gasworks.functions.lookups import BASIN_SLUGS
 from gasworks.functions.text import signed_int
+from gasworks.operators.exports import stacked_shares
 from gasworks.operators.windows import lag_deltas, latest_per_series, latest_stats
 
 BASIN_PREFIX = "bh_rollup_basin_"
@@ -111,6 +112,18 @@ def top_k_share(current: DataFrame, k: int = 6, months: int = 24, min_periods: i
     return out.select("period", "basin", "gas", "share")
 
 
+def basin_share_stack(shares: DataFrame) -> DataFrame:
+    """Stacked share bounds of the leading basins, largest total share at the bottom.
+
+    Basins are ordered by descending share summed over all periods (ties by
+    name). The list holds at most the leading basins and is read once.
+    """
+    totals = shares.groupBy("basin").agg(F.sum("share").alias("_total"))
+    order = [r["basin"] for r in totals.orderBy(F.desc("_total"), "basin").collect()]
+    rank = F.array_position(F.array(*[F.lit(b) for b in order]), F.col("basin")) if order else F.lit(0)
+    return stacked_shares(shares.withColumn("ordinal", rank), "basin")
+
+
 def basin_table(current: DataFrame) -> DataFrame:
     """One row per basin: latest, lagged changes, 52-row stats, breakout and gas mix."""
     parts = basin_parts(current)

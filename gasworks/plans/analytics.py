@@ -292,6 +292,11 @@ def top_k_share(spark: SparkSession, folder: str) -> DataFrame:
     return rigs.top_k_share(_rigs(spark, folder))
 
 
+def basin_share_stack(spark: SparkSession, folder: str) -> DataFrame:
+    """Stacked weekly shares of the six leading gas basins, largest total at the bottom."""
+    return rigs.basin_share_stack(rigs.top_k_share(_rigs(spark, folder)))
+
+
 def basin_table(spark: SparkSession, folder: str) -> DataFrame:
     """Basin table with latest count, changes, ranges, breakout and mix."""
     return rigs.basin_table(_rigs(spark, folder))
