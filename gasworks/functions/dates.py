@@ -34,15 +34,6 @@ def minus_months(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month + 1, min(day.day, last))
 
 
-def as_date(value: dt.date | dt.datetime | str) -> dt.date:
-    """A Python date from a date, a timestamp or ISO text."""
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])
-
-
 def seasonal_window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     """First day and the day after the five calendar years before ``as_of``'s year."""
     return dt.date(as_of.year - 5, 1, 1), dt.date(as_of.year, 1, 1)

@@ -226,3 +226,18 @@ def test_finite_number(spark, text, expected):
     from gasworks.functions.text import finite_number
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(finite_number("v").alias("x")).collect()[0].x == expected
+
+
+def test_nearest_rows_with_a_probe_table(spark):
+    obs_days = [D(2024, 1, 1), D(2024, 1, 11), D(2024, 1, 21)]
+    data = spark.createDataFrame([("s", "R", d, float(i)) for i, d in enumerate(obs_days)],
+                                 "series_id string, region string, period date, value double")
+    probe_rows = [("s", "R", D(2024, 1, 6), "tie", D(2024, 12, 31)), ("s", "R", D(2024, 1, 20), "late", D(2024, 1, 15)),
+                  ("s", "R", D(2023, 1, 1), "early", D(2024, 12, 31)), ("t", "R", D(2024, 1, 6), "other", D(2024, 12, 31))]
+    probes = spark.createDataFrame(probe_rows, "series_id string, region string, at date, tag string, until date")
+    out = {r.tag: (r.match_period, r.distance_days) for r in
+           asof.nearest_rows(data, probes, ("series_id", "region"), "at", before_col="until").collect()}
+    assert out["tie"] == (D(2024, 1, 1), 5)
+    assert out["late"] == (D(2024, 1, 11), 9)
+    assert out["early"] == (D(2024, 1, 1), 365)
+    assert out["other"] == (None, None)
