@@ -10,8 +10,18 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streams whose final result, once the whole table has arrived, is their batch form's result.
+STREAM_FORMS = {
+    "health_stream": "health_state",
+    "health_watchdog_stream": "health_watchdog",
+    "dedup_alerts_stream": "dedup_alerts",
+}
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name to SQL text for every ``.sql`` file in this folder."""
+    """Query name to SQL text for every ``.sql`` file in this folder, plus stream forms."""
     folder = resources.files(__name__)
-    return {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name)
-            if p.name.endswith(".sql")}
+    sql = {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name)
+           if p.name.endswith(".sql")}
+    sql.update({stream: sql[batch] for stream, batch in STREAM_FORMS.items()})
+    return sql
