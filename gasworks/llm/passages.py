@@ -38,9 +38,11 @@ def super_kmers(words: list[str], window: int) -> tuple[np.ndarray, np.ndarray,
         seeds = (seeds ^ (seeds >> np.uint64(29))) * MIX + hashes[i:i + len(seeds)]
     seeds = (seeds ^ (seeds >> np.uint64(32))) * MIX
     count = len(words) - window + 1
-    least = np.concatenate([i + np.lib.stride_tricks.sliding_window_view(
-        seeds[i:i + 65_536 + window - size], window - size + 1).argmin(1) for i in range(0, count, 65_536)])
-    starts = np.flatnonzero(np.diff(least[:count], prepend=-1))
+    least = np.arange(count)
+    for i in range(0, count, 65_536):
+        part = seeds[i:i + 65_536 + window - size]
+        least[i:i + 65_536] += np.lib.stride_tricks.sliding_window_view(part, window - size + 1).argmin(1)
+    starts = np.flatnonzero(np.diff(least, prepend=-1))
     return seeds[least[starts]].view(np.int64), starts, np.diff(starts, append=count)
 
 
@@ -97,7 +99,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         F.collect_set(F.struct("minimiser", "at", "n", "parts")).alias("runs"))
     travelling = texts.join(wanted, TEXT).select(*TEXT, F.explode(F.arrays_zip(
         "runs", _packed(window)("text", "runs").alias("packed"))).alias("x")).select(
-        *TEXT, "x.runs.*", "x.packed", F.floor(F.rand(7) * F.col("x.runs.parts")).cast("int").alias("part"))
+        *TEXT, "x.runs.*", "x.packed", F.pmod(F.xxhash64(*TEXT), "x.runs.parts").alias("part"))
     bucket = ["minimiser", "parts", "part"]
     windows = travelling.repartition(*bucket).select(*TEXT, *bucket, "at", F.posexplode(
         _windows(F.col("packed"), F.col("n"), window)).alias("i", "words"))
