@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasworks.llm import bpe, passages, pii, quality, secret_scan, shards, token_counts
+from gasworks.llm import (
+    bpe, decontamination, html_text, near_copies, passages, pii, quality, secret_scan, shards, token_counts,
+)
 from gasworks.llm.text import joined_spans
 from gasworks.tables import read_table
 
@@ -70,3 +72,18 @@ def without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 35 words or more that occur elsewhere are gone."""
     kept = passages.remove_repeated(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-copies that each document belongs to, named by its least doc_id."""
+    return near_copies.group_near_copies(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain which benchmark items, word for word or edited."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of each web page."""
+    return html_text.extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "text")
