@@ -157,7 +157,10 @@ class Tokenizer:
         return b"".join(parts)[:-1].decode()
 
 
-tokenizer = lru_cache(1)(Tokenizer)
+@lru_cache(1)
+def tokenizer(spec: str) -> Tokenizer:
+    """The tokenizer of a vocabulary file's content, built once in each process."""
+    return Tokenizer(spec)
 
 
 def _udf(spark: SparkSession, path: str, method: str, returns: str, empty: str | bytes):

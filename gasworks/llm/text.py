@@ -72,3 +72,18 @@ def in_order(spans: Column, kinds: tuple[str, ...]) -> Column:
     rank = F.array(*map(F.lit, kinds))
     keyed = F.transform(spans, lambda x: F.struct(x["start"], F.array_position(rank, x["kind"]), x.alias("span")))
     return F.transform(F.array_sort(keyed), lambda x: x["span"])
+
+
+def mask_spans(text: Column, spans: Column, mark: str) -> Column:
+    """The text with each span, in order of their starts, replaced by ``mark``; overlapping spans become one."""
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
+
+    def cut(state: Column, span: Column) -> Column:
+        between = F.substr(text, state["at"] + 1, span["start"] - state["at"])
+        return F.struct(
+            F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(between, F.lit(mark)))).otherwise(
+                state["parts"]).alias("parts"),
+            F.greatest(state["at"], span["end"]).alias("at"))
+
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, cut, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substr(text, state["at"] + 1))))

@@ -95,7 +95,7 @@ def count_tokens(documents: DataFrame, path: str, text: str = "text") -> DataFra
             for value in batch:
                 words = (value or "").split()
                 rows.append((len(words), sum(map(trie.__getitem__, words))))
-                if len(trie.best) > TRIE_NODES:
+                if len(trie.score) > TRIE_NODES:
                     trie.forget()
             yield pd.DataFrame(rows, columns=["n_words", "n_tokens"])
 
