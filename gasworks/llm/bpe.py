@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 # Words, digits and runs of other marks, as the vocabulary's own splitter cuts them.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-CACHED_WORDS, CACHED_LENGTH = 300_000, 100  # what a worker remembers: texts, and their length
+CACHED_WORDS, CACHED_LENGTH = 100_000, 100  # what a worker remembers: texts, and their length
 DECODED_AT_ONCE = 100_000  # ids
 
 
@@ -55,9 +55,9 @@ class WordEncoder(dict):
         for rank, (left, right) in enumerate(merges):
             a, b, whole = ids[left], ids[right], ids[left + right]
             self.parts[whole], self.rank[whole], self.merged[a, b] = (a, b), rank, whole
-        self.edge = lru_cache(1 << 16)(self._edge)
+        self.edge = lru_cache(1 << 13)(self._edge)
         self.pack = lru_cache(CACHED_WORDS)(lambda word: np.array(self.encode(word), "<u4").tobytes())
-        self.compatible = lru_cache(1 << 18)(lambda left, right: self._first_merge_across(left, right) == inf)
+        self.compatible = lru_cache(1 << 17)(lambda left, right: self._first_merge_across(left, right) == inf)
         letters, tokens = _byte_letters(), {}
         for token, number in ids.items():
             if number not in self.parts or self._first_merge_across(*self.parts[number]) == self.rank[number]:
