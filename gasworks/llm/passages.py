@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gasworks.session import new_output_dir
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SEED = 8  # words whose hash can be a minimiser
 BUCKET = 20_000  # super-k-mers; a minimiser with more of them is split
@@ -90,16 +92,20 @@ def _windows(packed: Column, n: Column, window: int) -> Column:
         F.lit(0))
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """For each text, ``starts``: where windows begin that also start elsewhere in ``texts``."""
-    runs = texts.select(*TEXT, F.explode(_kmer_rows(window)("text")).alias("run")).select(*TEXT, "run.*")
-    shared = runs.groupBy("minimiser").agg(F.count("*").alias("times")).filter("times > 1").select(
-        "minimiser", F.ceil(F.col("times") / BUCKET).cast("int").alias("parts"))
+def repeated_windows(keyed: DataFrame, window: int, key: str, text: Column) -> DataFrame:
+    """For each text, ``starts``: where windows begin that also start elsewhere in ``keyed``."""
+    spark = keyed.sparkSession
+    runs = keyed.select(*TEXT, F.explode(_kmer_rows(window)(text)).alias("run")).select(*TEXT, "run.*")
+    # Read back as a table, so that Spark can split frequent minimisers in the join.
+    path = new_output_dir(spark, "minimisers")
+    runs.groupBy("minimiser").agg(F.count("*").alias("times")).filter("times > 1").select(
+        "minimiser", F.ceil(F.col("times") / BUCKET).cast("int").alias("parts")).write.parquet(path)
+    shared = spark.read.parquet(path)
     wanted = runs.join(shared, "minimiser").groupBy(*TEXT).agg(
         F.collect_set(F.struct("minimiser", "at", "n", "parts")).alias("runs"))
-    travelling = texts.join(wanted, TEXT).select(*TEXT, F.explode(F.arrays_zip(
-        "runs", _packed(window)("text", "runs").alias("packed"))).alias("x")).select(
-        *TEXT, "x.runs.*", "x.packed", F.pmod(F.xxhash64(*TEXT), "x.runs.parts").alias("part"))
+    travelling = keyed.join(wanted, TEXT).select(*TEXT, key, F.explode(F.arrays_zip(
+        "runs", _packed(window)(text, "runs").alias("packed"))).alias("x")).select(
+        *TEXT, "x.runs.*", "x.packed", F.pmod(F.xxhash64(key), "x.runs.parts").alias("part"))
     bucket = ["minimiser", "parts", "part"]
     windows = travelling.repartition(*bucket).select(*TEXT, *bucket, "at", F.posexplode(
         _windows(F.col("packed"), F.col("n"), window)).alias("i", "words"))
@@ -112,7 +118,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     return found.groupBy(*TEXT).agg(F.collect_set(F.col("at") + F.col("i")).alias("starts"))
 
 
-def remove_repeated(documents: DataFrame, window: int = 35, text: str = "text") -> DataFrame:
+def remove_repeated(documents: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept`` of each whole text.
 
     Every word within a repeated window is removed, in all places; ``kept``
@@ -122,8 +128,7 @@ def remove_repeated(documents: DataFrame, window: int = 35, text: str = "text")
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     keyed = documents.withColumns({"text_hash": F.xxhash64(whole), "text_crc": F.crc32(whole.cast("binary"))})
-    texts = keyed.select(*TEXT, whole.alias("text"))
-    joined = keyed.join(repeated_windows(texts, window), TEXT, "left")
+    joined = keyed.join(repeated_windows(keyed, window, key, whole), TEXT, "left")
     result = joined.withColumn("_result", _without(window)(whole, "starts"))
     return result.withColumns({c: F.col("_result")[c] for c in ("n_words", "n_removed", "kept")}).drop(
         "_result", "starts", *TEXT)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TRIE_NODES = 1_000_000  # nodes a worker keeps before it starts a new trie
+TRIE_NODES = 500_000  # nodes a worker keeps before it starts a new trie
 
 
 def rank_file(folder: str | None = None) -> str:
