@@ -62,7 +62,7 @@ def source_freshness(gas: DataFrame, as_of: dt.datetime) -> DataFrame:
     for name, rule in reversed(list(FRESHNESS_RULES.items())):
         next_due = F.when(F.col("dataset") == name, _rule_date(*rule["next_due"], p, F.col("published"))).otherwise(next_due)
     out = out.withColumn("next_due", next_due).withColumn("_grace", grace).withColumn("_critical", critical)
-    now = F.unix_seconds(F.lit(as_of).cast("timestamp"))
+    now = F.unix_micros(F.lit(as_of).cast("timestamp")) / 1e6
     age = F.greatest(F.lit(0), F.floor((now - _midnight("published")) / 86400.0)).cast("int")
     until = F.floor((_midnight("next_due") - now) / 86400.0).cast("int")
     out = out.withColumn("age_days", age).withColumn("until_days", until)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ANCHOR = r"(?is)<a\b[^>]*>.*?</a>"
-HREF_DOUBLE = r"""(?is)^<a\b[^>]*?\bhref\s*=\s*"([^"]*)\""""
-HREF_SINGLE = r"""(?is)^<a\b[^>]*?\bhref\s*=\s*'([^']*)'"""
+HREF_DOUBLE = r"""(?is)^<a\b[^>]*?\shref\s*=\s*"([^"]*)\""""
+HREF_SINGLE = r"""(?is)^<a\b[^>]*?\shref\s*=\s*'([^']*)'"""
 INNER = r"(?is)^<a\b[^>]*>(.*)</a>$"
 EXCLUDED_YEARS = ("2013", "2011", "2000")
 # Named and numeric entities decoded in anchor text and hrefs.

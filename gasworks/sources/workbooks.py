@@ -120,21 +120,13 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
-PAYLOADS_PER_BATCH = 8
-
-
 def read_workbooks(downloads: DataFrame) -> DataFrame:
     """Sheet rows of every workbook payload, with one error row per unreadable payload.
 
-    Each input row carries a whole workbook (megabytes), so the session's
-    Arrow batches are capped at a few payloads; otherwise one batch could
-    hold thousands of workbooks in a Python worker. The decoder module uses
-    only the standard library and pandas, so it is shipped to the Python
-    workers by value.
+    Spark bounds the bytes of a batch
+    (``spark.sql.execution.arrow.maxBytesPerBatch``), so a Python worker holds
+    few workbooks at once. The decoder module uses only the standard library
+    and pandas, so it is shipped to the Python workers by value.
     """
-    spark = downloads.sparkSession
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current <= 0 or current > PAYLOADS_PER_BATCH:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAYLOADS_PER_BATCH))
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return downloads.select("download_id", "content").mapInPandas(_decode_batches, OUTPUT_SCHEMA)

@@ -1,106 +1,39 @@
-"""Alert deduplication as a keyed stateful stream."""
+"""Alert deduplication over a stream of attempts that arrive in any order."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from gasworks.operators.alerts import DAY_MICROS, LEDGER_RETENTION_DAYS, TTL_DAYS
-from gasworks.streaming.common import latest_by_batch, run_available, ship_by_value, write_batch
-
-DECISION_SCHEMA = "attempt_id bigint, dedup_key string, decision string, attempted_at timestamp, newly_sent boolean"
-_STATE = "ledger_sent long, ts array<long>, ids array<long>, oks array<boolean>"
 
+from gasworks.operators.alerts import dedup_alerts
+from gasworks.streaming.common import latest_by_batch, run_available, write_batch
 
-def fold(ledger_sent: int | None, attempts: list[tuple[int, int, bool]], ttl_micros: int) -> list[str]:
-    """Decisions for attempts sorted by (time, id), starting from the ledger's last send."""
-    last = ledger_sent
-    out = []
-    for t, _, ok in attempts:
-        if last is not None and t - last < ttl_micros:
-            out.append("suppressed")
-        elif ok:
-            out.append("sent")
-            last = t
-        else:
-            out.append("failed")
-    return out
-
-
-def _dedup(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-           ttl_days: int = TTL_DAYS, idle_days: int = LEDGER_RETENTION_DAYS) -> Iterator[pd.DataFrame]:
-    """Merge a key's new attempts into its history and emit changed decisions.
-
-    The history is kept, so an attempt arriving out of order re-folds the
-    key exactly; the key expires after ``idle_days`` without attempts.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        ledger_sent, ts, ids, oks = state.get
-        history = list(zip(ts, ids, oks))
-    else:
-        ledger_sent, history = None, []
-    new = []
-    arrived = state.getCurrentWatermarkMs()
-    for pdf in batches:
-        arrived = max(arrived, int(pdf["arrived_at"].astype("int64").max() // 1_000_000))
-        t = (pdf["attempted_at"].astype("int64") // 1000).tolist()
-        new.extend(zip(t, pdf["attempt_id"].tolist(), pdf["send_ok"].astype(bool).tolist()))
-        sent = pdf["ledger_sent_at"].dropna()
-        if ledger_sent is None and len(sent):
-            ledger_sent = int(sent.astype("int64").max() // 1000)
-    ttl = ttl_days * DAY_MICROS
-    before = dict(zip([h[1] for h in sorted(history)], fold(ledger_sent, sorted(history), ttl)))
-    seen = {h[1] for h in history}
-    merged = sorted(history + [n for n in new if n[1] not in seen])
-    after = fold(ledger_sent, merged, ttl)
-    rows = []
-    for (t, aid, _), decision in zip(merged, after):
-        if before.get(aid) != decision:
-            rows.append({"attempt_id": aid, "dedup_key": key[0], "decision": decision,
-                         "attempted_at": pd.Timestamp(t, unit="us", tz="UTC"),
-                         "newly_sent": decision == "sent" and before.get(aid) != "sent"})
-    state.update((ledger_sent, [m[0] for m in merged], [m[1] for m in merged], [bool(m[2]) for m in merged]))
-    state.setTimeoutTimestamp(max(arrived, state.getCurrentWatermarkMs()) + idle_days * 86_400_000)
-    yield pd.DataFrame(rows, columns=["attempt_id", "dedup_key", "decision", "attempted_at", "newly_sent"])
+DECISION_SCHEMA = "attempt_id bigint, dedup_key string, decision string"
 
 
 def dedup_alerts_stream(attempts: DataFrame, ledger: DataFrame, root: str) -> None:
-    """Deduplicate a stream of alert attempts with one state entry per key.
+    """Log each batch of attempts and decide the keys that it touches anew.
 
-    Attempts may arrive in any order, so the watermark is on arrival time
-    (the micro-batch time), which never drops an attempt; a key's state
-    expires 30 days after its last arrival. The
-    ledger is the initial state, joined to each attempt (a stream-static
-    join). Decisions land per micro-batch; sent attempts are written to the
-    outbox once, in the batch that first decided them.
+    An attempt that arrives late can change later decisions of its key, so
+    these come from the key's whole logged history by the batch operator.
     """
-    ship_by_value(__name__)
-    last = ledger.groupBy("dedup_key").agg(F.max("sent_at").alias("ledger_sent_at"))
-    rows = (attempts.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", "0 seconds")
-            .join(last, ["dedup_key"], "left")
-            .select("dedup_key", "attempt_id", "attempted_at", "send_ok", "ledger_sent_at", "arrived_at"))
-    out = rows.groupBy("dedup_key").applyInPandasWithState(
-        _dedup, DECISION_SCHEMA, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    spark = attempts.sparkSession
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        write_batch(df.drop("newly_sent"), f"{root}/decisions", batch_id)
-        write_batch(df.filter("newly_sent").select("attempt_id", "dedup_key", "attempted_at"), f"{root}/outbox",
-                    batch_id)
-        df.unpersist()
+        write_batch(df, f"{root}/attempts", batch_id)
+        logged = spark.read.schema(attempts.schema).parquet(f"{root}/attempts")
+        touched = spark.read.parquet(f"{root}/attempts/batch={batch_id}").select("dedup_key").distinct()
+        decisions = dedup_alerts(logged.join(touched, "dedup_key", "left_semi"), ledger)
+        write_batch(decisions.select("attempt_id", "dedup_key", "decision"), f"{root}/decisions", batch_id)
 
-    run_available(out.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_ck_dedup")
+    run_available(attempts.writeStream.foreachBatch(sink), f"{root}/_ck_dedup")
 
 
 def dedup_alerts_result(spark: SparkSession, root: str) -> DataFrame:
-    """Final decision per attempt written by :func:`dedup_alerts_stream`."""
-    schema = "attempt_id bigint, dedup_key string, decision string, attempted_at timestamp"
-    return latest_by_batch(spark, f"{root}/decisions", ["attempt_id"], schema).select(
+    """Each attempt's decision as of the last batch that touched its key."""
+    return latest_by_batch(spark, f"{root}/decisions", ["attempt_id"], DECISION_SCHEMA).select(
         "attempt_id", "dedup_key", "decision")
+
+
+def outbox(spark: SparkSession, root: str) -> DataFrame:
+    """The attempts to send, each once; a send that a late attempt has overruled is gone."""
+    return dedup_alerts_result(spark, root).filter("decision = 'sent'").select("attempt_id", "dedup_key")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gasworks.operators.health import HEALTH_STATE_COLUMNS
+from gasworks.operators.health import HEALTH_STATE_COLUMNS, health_watchdog
 from gasworks.streaming.common import latest_by_batch, run_available, ship_by_value, write_batch
 
 HEALTH_STATE_SCHEMA = ("source string, status string, timestamp_utc timestamp, error string, metadata string, "
@@ -65,67 +65,12 @@ def health_stream_result(spark: SparkSession, root: str) -> DataFrame:
     return latest_by_batch(spark, f"{root}/state", ["source"], HEALTH_STATE_SCHEMA).select(*HEALTH_STATE_COLUMNS)
 
 
-WATCHDOG_SCHEMA = "dedup_key string, hour timestamp, first_at timestamp, failing int"
-_WATCHDOG_STATE = ("buf_ts array<long>, buf_run array<long>, buf_src array<string>, buf_failed array<boolean>, "
-                   "src array<string>, src_ts array<long>, src_run array<long>, src_failed array<boolean>, "
-                   "done_ts long, done_run long, last_hour long")
-HOUR_MICROS = 3_600_000_000
-
-
-def _watchdog(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replay records in time order once the watermark passes them; emit each hour once."""
-    if state.exists:
-        (b_ts, b_run, b_src, b_failed, s_src, s_ts, s_run, s_failed, done_ts, done_run, last_hour) = state.get
-        buf = list(zip(b_ts, b_run, b_src, b_failed))
-        sources = {s: (t, r, f) for s, t, r, f in zip(s_src, s_ts, s_run, s_failed)}
-    else:
-        buf, sources, done_ts, done_run, last_hour = [], {}, None, None, None
-    for pdf in batches:
-        ts = (pdf["timestamp_utc"].astype("int64") // 1000).tolist()
-        buf.extend(zip(ts, pdf["run_id"].tolist(), pdf["source"].tolist(), (pdf["status"] == "failed").tolist()))
-    wm = state.getCurrentWatermarkMs() * 1000
-    ready = sorted(r for r in buf if r[0] <= wm and wm > 0)
-    keep = [r for r in buf if not (r[0] <= wm and wm > 0)]
-    rows = []
-    for t, run, src, failed in ready:
-        if done_ts is not None and (t, run) <= (done_ts, done_run):
-            continue
-        old = sources.get(src)
-        if old is None or (t, run) > (old[0], old[1]):
-            sources[src] = (t, run, failed)
-        done_ts, done_run = t, run
-        failing = sum(1 for v in sources.values() if v[2])
-        hour = t - t % HOUR_MICROS
-        if failing > 0 and (last_hour is None or hour > last_hour):
-            last_hour = hour
-            h = pd.Timestamp(hour, unit="us", tz="UTC")
-            rows.append({"dedup_key": "health_snapshot_" + h.strftime("%Y-%m-%d-%H"), "hour": h,
-                         "first_at": pd.Timestamp(t, unit="us", tz="UTC"), "failing": failing})
-    names = sorted(sources)
-    state.update(([r[0] for r in keep], [r[1] for r in keep], [r[2] for r in keep], [bool(r[3]) for r in keep],
-                  names, [sources[s][0] for s in names], [sources[s][1] for s in names],
-                  [bool(sources[s][2]) for s in names], done_ts, done_run, last_hour))
-    if keep:
-        state.setTimeoutTimestamp(max(min(r[0] for r in keep) // 1000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(rows, columns=["dedup_key", "hour", "first_at", "failing"])
-
-
-def health_watchdog_stream(records: DataFrame, root: str, lateness: str = "0 seconds") -> None:
-    """Hourly watchdog over a stream of run records with bounded lateness.
-
-    Records wait in state until the watermark passes them, are replayed in
-    (timestamp, run id) order, and an hour's row is emitted at its first
-    failing moment; the last emitted hour is state, so no hour repeats.
-    The state is one small group (per-source status plus the records
-    still inside the lateness bound).
-    """
-    ship_by_value(__name__)
-    keyed = records.withWatermark("timestamp_utc", lateness).withColumn("_all", F.lit(0))
-    out = keyed.groupBy("_all").applyInPandasWithState(
-        _watchdog, WATCHDOG_SCHEMA, _WATCHDOG_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(out.writeStream.foreachBatch(lambda df, b: write_batch(df, f"{root}/hours", b)),
+def health_watchdog_stream(records: DataFrame, root: str) -> None:
+    """Keep a durable log of run records, in whatever order they arrive."""
+    run_available(records.writeStream.foreachBatch(lambda df, b: write_batch(df, f"{root}/records", b)),
                   f"{root}/_ck_watchdog")
 
 
-def health_watchdog_result(spark: SparkSession, root: str) -> DataFrame:
-    return latest_by_batch(spark, f"{root}/hours", ["dedup_key"], WATCHDOG_SCHEMA)
+def health_watchdog_result(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Hourly alerts over all logged records; a late record changes the hours that it concerns."""
+    return health_watchdog(spark.read.schema(records.schema).parquet(f"{root}/records"))

@@ -11,12 +11,12 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from gasworks.operators import seasonal
+from gasworks.operators import gates, seasonal
 from gasworks.operators.current import current_rows
 from gasworks.plans import alerting, analytics, bundle, curation, landing
 from gasworks.plans.publish import publish_dataset, read_curated, read_dataset, read_health
 from gasworks.session import new_output_dir
-from gasworks.sources import workbooks
+from gasworks.sources import links, responses, workbooks
 from gasworks.tables import gas_series
 from tests.compare import assert_same, duckdb_for, spark_result, sql_result
 
@@ -226,3 +226,36 @@ def test_dedup_paths_agree(spark, request, tables):
     chained = alerts.dedup_alerts(attempts, ledger, fold_limit=0)
     folded = alerts.dedup_alerts(attempts, ledger, fold_limit=10**9)
     assert_same(spark_result(chained), spark_result(folded))
+
+
+def test_archive_keeps_earlier_responses_of_a_month(spark, sf0001):
+    landed = spark.read.parquet(f"{sf0001}/api_responses.parquet")
+    first, second = (landed.filter(F.pmod("response_id", F.lit(2)) == i) for i in (0, 1))
+    path = new_output_dir(spark, "archive-twice")
+    for part in (first, second, first):
+        archived = landing.archive_responses(part, path)
+    assert archived.count() == archived.select("response_id").distinct().count() == landed.count()
+
+
+def test_a_process_of_null_hides_no_missing_code(spark):
+    body = '{"response": {"total": 1, "data": [{"period": "2026-01", "value": "1"}]}}'
+    rows = spark.createDataFrame([(1, 1, "eia_supply", body)], "response_id long, run_id long, feed string, body string")
+    assert responses.missing_codes(rows).count() == len(responses.EXPECTED_SUPPLY_CODES)
+
+
+def test_data_href_is_no_href(spark):
+    html = '<a data-href="/other" href="/static-files/1">New Report</a>'
+    page = spark.createDataFrame([(1, "https://example.com/x", html)], "page_id long, url string, html string")
+    assert links.select_report_link(page).first()["link"] == "https://example.com/static-files/1"
+
+
+def test_a_new_gas_day_always_loads(spark):
+    def body(day):
+        return '{"last_page": 1, "data": [{"code": "DE", "gasDayStart": "%s"}]}' % day
+
+    rows = [(i, i, "gie_agsi", f"gie_agsi_{day}.json", f"2026-04-0{i} 06:00:00", body(day)) for i, day in enumerate(
+        ("2026-04-01", "2026-04-01", "2026-04-02"), 1)]
+    landed = spark.createDataFrame(rows, "response_id long, run_id long, feed string, file_name string, fetched_at "
+                                         "string, body string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    runs = responses.run_summary(landed).withColumnRenamed("rows", "row_count")
+    assert [r["decision"] for r in gates.refresh_gate(runs).orderBy("run_id").collect()] == ["load", "skip", "load"]
