@@ -18,7 +18,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from math import inf
 
 import ahocorasick
@@ -33,6 +33,7 @@ WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 CACHED_WORDS, CACHED_LENGTH = 100_000, 100  # what a worker remembers: texts, and their length
 DECODED_AT_ONCE = 100_000  # ids
+ROWS_AT_ONCE = 500  # rows whose results a worker holds before it hands them on
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -126,7 +127,7 @@ class Tokenizer:
     def __init__(self, spec: str):
         content = json.loads(spec)
         model, added = content["model"], {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.words = WordEncoder([tuple(m) for m in model["merges"]], model["vocab"])
+        self.model = model
         self.added = {text: np.array([number], "<u4").tobytes() for text, number in added.items()}
         self.border = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
         texts = {number: text for text, number in (model["vocab"] | added).items()}
@@ -134,6 +135,11 @@ class Tokenizer:
         self.letters = np.frombuffer(b"".join(pieces), np.uint8)
         self.offsets = np.cumsum([0, *map(len, pieces)])
 
+    @cached_property
+    def words(self) -> WordEncoder:
+        """Built when the first text is encoded; decoding needs the table of offsets only."""
+        return WordEncoder([tuple(m) for m in self.model["merges"]], self.model["vocab"])
+
     def encode(self, text: str) -> bytes:
         packed = []
         for part in self.border.split(text):
@@ -156,6 +162,10 @@ class Tokenizer:
             parts.append(self.letters[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])].tobytes())
         return b"".join(parts)[:-1].decode()
 
+    def round_trip(self, text: str) -> tuple[bytes, str]:
+        packed = self.encode(text)
+        return packed, self.decode(packed)
+
 
 @lru_cache(1)
 def tokenizer(spec: str) -> Tokenizer:
@@ -170,7 +180,10 @@ def _udf(spark: SparkSession, path: str, method: str, returns: str, empty: str |
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         apply = getattr(tokenizer(spec.value), method)
         for batch in batches:
-            yield pd.Series([apply(empty if x is None else x) for x in batch], dtype=object)
+            for i in range(0, len(batch), ROWS_AT_ONCE):
+                found = [apply(empty if x is None else x) for x in batch.iloc[i:i + ROWS_AT_ONCE]]
+                yield pd.DataFrame(found, columns=["ids", "text"]) if method == "round_trip" else pd.Series(
+                    found, dtype=object)
 
     return F.pandas_udf(run, returns)
 
@@ -190,3 +203,11 @@ def decode(encoded: DataFrame, path: str, ids: str | Column = "token_ids", text:
     Null or no ids give an empty text. An input column called as ``text`` is replaced.
     """
     return encoded.withColumn(text, _udf(encoded.sparkSession, path, "decode", "string", b"")(ids))
+
+
+def encode_and_decode(documents: DataFrame, path: str, text: str | Column = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Add what ``encode`` and ``decode`` would, in one pass over the texts."""
+    both = _udf(documents.sparkSession, path, "round_trip", "ids binary, text string", "")(text)
+    return documents.withColumn("_both", both).withColumns(
+        {ids: F.col("_both")["ids"], decoded: F.col("_both")["text"]}).drop("_both")

@@ -47,9 +47,8 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to, as digests."""
-    path = bpe.vocabulary_file()
-    encoded = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
-    return bpe.decode(encoded, path).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(documents, bpe.vocabulary_file()).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -44,6 +44,8 @@ def test_encoding_equals_the_tokenizers_library(spark):
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+    in_one_pass = bpe.encode_and_decode(table(spark, rows), path).select(result[0].__fields__).collect()
+    assert sorted(in_one_pass, key=repr) == sorted(result, key=repr)
 
 
 def test_token_counts_equal_the_best_split_of_each_word(spark):
