@@ -11,7 +11,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from gasworks.operators import gates, seasonal
+from gasworks.operators import alerts, gates, seasonal
 from gasworks.operators.current import current_rows
 from gasworks.plans import alerting, analytics, bundle, curation, landing
 from gasworks.plans.publish import publish_dataset, read_curated, read_dataset, read_health
@@ -217,15 +217,43 @@ def test_read_curated_tags_datasets_and_skips_missing(spark, sf001):
     assert set(counts) == {"eia_storage", "eia_supply"} and all(n > 0 for n in counts.values())
 
 
+def folded_send_times(attempts, ledger, ttl_days=alerts.TTL_DAYS):
+    """The sends of a replay by a plain fold over each key's deliverable attempts in order."""
+    ttl = ttl_days * alerts.DAY_MICROS
+    ok = (attempts.filter("send_ok").select("dedup_key", F.struct(
+        F.unix_micros("attempted_at").alias("t"), F.col("attempt_id").alias("id")).alias("a"))
+        .groupBy("dedup_key").agg(F.sort_array(F.collect_list("a")).alias("ok")))
+    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("ledger"))
+    start = F.struct(F.col("ledger").alias("last"), F.array().cast("array<struct<t:bigint,id:bigint>>").alias("sends"))
+
+    def step(state, a):
+        fires = state["last"].isNull() | (a["t"] - state["last"] >= ttl)
+        return F.when(fires, F.struct(a["t"].alias("last"), F.array_append(state["sends"], a).alias("sends"))).otherwise(
+            state)
+
+    return ok.join(last, "dedup_key", "left").select("dedup_key", F.explode(F.aggregate("ok", start, step)[
+        "sends"]).alias("s")).select("dedup_key", "s.id", "s.t", alerts.ttl_bucket("s.t", ttl).alias("b"))
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_dedup_paths_agree(spark, request, tables):
-    from gasworks.operators import alerts
+def test_dedup_equals_a_plain_fold(spark, request, monkeypatch, tables):
     folder = request.getfixturevalue(tables)
     attempts = spark.read.parquet(f"{folder}/alert_attempts.parquet")
     ledger = spark.read.parquet(f"{folder}/alert_ledger.parquet")
-    chained = alerts.dedup_alerts(attempts, ledger, fold_limit=0)
-    folded = alerts.dedup_alerts(attempts, ledger, fold_limit=10**9)
-    assert_same(spark_result(chained), spark_result(folded))
+    decided = spark_result(alerts.dedup_alerts(attempts, ledger))
+    monkeypatch.setattr(alerts, "send_times", folded_send_times)
+    assert_same(decided, spark_result(alerts.dedup_alerts(attempts, ledger)))
+
+
+def test_a_failed_write_is_recorded_and_raised(spark):
+    root = new_output_dir(spark, "publish-crash")
+    good = spark.createDataFrame([(1,)], "x int")
+    publish_dataset(good, root, "d")
+    with pytest.raises(Exception, match="no such week"):
+        publish_dataset(good.withColumn("x", F.raise_error(F.lit("no such week")).cast("int")), root, "d")
+    assert [r.x for r in read_dataset(spark, root, "d").collect()] == [1]
+    last = read_health(spark, root).orderBy(F.desc("timestamp_utc")).first()
+    assert last.status == "failed" and "no such week" in last.error
 
 
 def test_archive_keeps_earlier_responses_of_a_month(spark, sf0001):
