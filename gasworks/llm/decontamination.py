@@ -1,9 +1,10 @@
 """Benchmark items in training documents, also when they were edited.
 
-Each item offers seeds: the rarest of every few neighbouring word triples, by
-the number of documents that hold them. A document that has one of an item's
-seeds is aligned with the item around that place (Smith-Waterman, by words),
-and the share of the item that the alignment recovers is its score.
+An item and a document are aligned by words (Smith-Waterman), and the share of
+the item that the alignment recovers is its score. Most pairs need no
+alignment: which of the item's words the document has, and which of them stand
+side by side in it, bound the score from above. Only pairs whose bound falls
+short are left out, so none that would score enough is missed.
 
 A benchmark is compared in blocks of bounded size, each against all documents.
 """
@@ -11,7 +12,6 @@ A benchmark is compared in blocks of bounded size, each against all documents.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,48 +21,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-GRAM = 3  # words of a seed
-NEIGHBOURS = 6  # neighbouring triples of which the rarest is a seed
+FEWEST = 3  # words that a match is worth at least
+PIECE = 1000  # words of a document compared at once, besides what pieces share
 BLOCK = 4_000_000  # characters of benchmark text compared at once
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 class Items:
-    """A block of benchmark items, with their words and word triples by number."""
+    """A block of benchmark items, with their words by number."""
 
     def __init__(self, rows: list[tuple[int, str]]):
         self.numbers: dict[str, int] = {}
-        self.words = {item: np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(
-            (text or "").lower())], np.int64) for item, text in rows}
+        words = [(item, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(
+            (text or "").lower())], np.int64)) for item, text in rows]
+        self.words = [(item, own) for item, own in words if len(own) >= FEWEST]
         self.base = len(self.numbers) + 1
-        self.grams = np.unique(np.concatenate([np.array([], np.int64), *map(self.gram_codes, self.words.values())]))
+        self.whole = np.array([MATCH * len(own) for _, own in self.words], np.int64)  # scores of unchanged items
+        # All items in a row, with a 0 after each.
+        self.row = np.concatenate([np.array([], np.int64), *(np.append(own, 0) for _, own in self.words)])
+        self.pairs = self.row * self.base + np.append(self.row[1:], 0)
+        self.sizes = self.whole // MATCH + 1
 
     def read(self, text: str | None) -> np.ndarray:
         """The numbers of a text's words; 0 for words that no item has."""
         return np.array([self.numbers.get(w, 0) for w in WORD.findall((text or "").lower())], np.int64)
 
-    def gram_codes(self, words: np.ndarray) -> np.ndarray:
-        """A number for each word triple; 0 if one of the words is unknown."""
-        size = max(len(words) - GRAM + 1, 0)
-        codes, known = np.zeros(size, np.int64), np.ones(size, bool)
-        for i in range(GRAM):
-            part = words[i:i + size]
-            codes, known = codes * self.base + part, known & (part > 0)
-        return codes * known
-
-    def seeds(self, held: np.ndarray) -> dict[int, list[int]]:
-        """The items of each seed; ``held`` tells how many documents hold each of ``grams``."""
-        found: dict[int, set[int]] = defaultdict(set)
-        for item, words in self.words.items():
-            codes = self.gram_codes(words)
-            ranks = held[np.searchsorted(self.grams, codes)]
-            for i in range(max(len(codes) - NEIGHBOURS + 1, min(len(codes), 1))):
-                found[int(codes[i + ranks[i:i + NEIGHBOURS].argmin()])].add(item)
-        return {code: sorted(items) for code, items in found.items()}
-
-
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """The best local alignment's score, as a share of what the whole item would reach, and where it ends."""
+    def enough(self, scores: np.ndarray, items: np.ndarray | slice, least: float) -> np.ndarray:
+        """Which scores are a match for their items."""
+        return (scores >= MATCH * FEWEST) & (scores / self.whole[items] >= least)
+
+    def candidates(self, passage: np.ndarray, least: float) -> np.ndarray:
+        """The places in ``words`` of all items that may match the passage."""
+        there = np.zeros(self.base, bool)
+        there[passage] = True
+        there[0] = False
+        held = there[self.row]
+        counts = np.add.reduceat(held, np.cumsum(self.sizes) - self.sizes, dtype=np.int64)
+        items = np.flatnonzero(self.enough(MATCH * counts, slice(None), least))
+        if not len(items):
+            return items
+        chosen = np.zeros(len(self.sizes), bool)
+        chosen[items] = True
+        at = np.flatnonzero(np.repeat(chosen, self.sizes))
+        held, ends = held[at], np.cumsum(self.sizes[items])
+        # Neighbours in the item that are never neighbours in the passage have a gap between them.
+        beside = np.sort(passage[:-1] * self.base + passage[1:])
+        pairs = self.pairs[at]
+        split = np.ones(len(at), bool)
+        if len(beside):
+            split = beside[np.minimum(np.searchsorted(beside, pairs), len(beside) - 1)] != pairs
+        gains = np.where(held, MATCH, max(MISMATCH, GAP))
+        gains[1:] += GAP * (held[:-1] & held[1:] & split[:-1])
+        gains[ends - 1] = -self.whole[items]  # nothing carries over to the next item
+        sums = np.cumsum(gains)
+        bounds = np.maximum.reduceat(sums - np.minimum(np.minimum.accumulate(sums), 0), ends - self.sizes[items])
+        return items[self.enough(bounds, items, least)]
+
+    def matches(self, words: np.ndarray, least: float) -> Iterator[tuple[int, float, int]]:
+        """Each item that a document holds, its score and where it ends."""
+        shared = 3 * int(self.sizes.max())  # no match is longer, as each gap costs half a word
+        step, found = max(PIECE, shared), {}
+        for start in range(0, max(len(words) - shared, 1), step):
+            passage = words[start:start + step + shared]
+            for i in self.candidates(passage, least).tolist():
+                score, end = align(self.words[i][1], passage)
+                if self.enough(score, i, least) and score > found.get(i, (0, 0))[0]:
+                    found[i] = score, start + end
+        for i, (score, end) in found.items():
+            yield self.words[i][0], score / int(self.whole[i]), end
+
+
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
+    """The best local alignment's score, and where it ends in the passage."""
     places = np.arange(len(passage) + 1)
     row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
     for word in item:
@@ -71,53 +101,20 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
         row = np.maximum.accumulate(new - GAP * places) + GAP * places  # words left out of the passage
         if (top := int(row.argmax())) and row[top] > best:
             best, end = int(row[top]), top
-    return best / (MATCH * max(len(item), 1)), end
+    return best, end
 
 
 def _scan(texts: DataFrame, rows: list[tuple[int, str]], least: float, types: str) -> DataFrame:
-    """Alignments of one block of items with all documents."""
-    context = texts.sparkSession.sparkContext
-    items = context.broadcast(Items(rows))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = items.value
-        held = np.zeros(len(own.grams) + 1, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                codes = np.unique(own.gram_codes(own.read(text)))
-                at = np.searchsorted(own.grams, codes)
-                held[at[own.grams[np.minimum(at, len(own.grams) - 1)] == codes]] += 1
-        there = np.flatnonzero(held)
-        yield pd.DataFrame({"gram": there, "n": held[there]})
-
-    held = np.zeros(len(items.value.grams) + 1, np.int64)
-    if not len(items.value.grams):
+    """Matches of one block of items with all documents."""
+    items = texts.sparkSession.sparkContext.broadcast(Items(rows))
+    if not items.value.words:
         return texts.sparkSession.createDataFrame([], types)
-    for gram, n in texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
-        held[gram] = n  # one number for each triple of the block
-    seeds = context.broadcast(items.value.seeds(held))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, items_of = items.value, seeds.value
-        codes_of = np.sort(np.fromiter(items_of, np.int64))
+        own = items.value
         for batch in batches:
-            found = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
-                words = own.read(text)
-                codes = own.gram_codes(words)
-                at = np.minimum(np.searchsorted(codes_of, codes), len(codes_of) - 1)
-                places: dict[int, list[int]] = defaultdict(list)
-                for place in np.flatnonzero((codes_of[at] == codes) & (codes > 0)).tolist():
-                    for item in items_of[int(codes[place])]:
-                        places[item].append(place)
-                for item, hits in places.items():
-                    size, best = len(own.words[item]), (0.0, 0)
-                    for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * size) + 1):
-                        start = max(int(near[0]) - 2 * size, 0)
-                        score, end = align(own.words[item], words[start:int(near[-1]) + 2 * size])
-                        best = max(best, (score, start + end))
-                    if best[0] >= least:
-                        found.append((key, item, *best))
+            found = [(key, *match) for key, text in zip(batch["id"], batch["text"], strict=True)
+                     for match in own.matches(own.read(text), least)]
             yield pd.DataFrame(found, columns=["id", "item", "score", "end_word"])
 
     return texts.mapInPandas(find, types)
@@ -129,9 +126,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5, k
 
     ``score`` is 1 for an item word for word and falls with each word changed,
     left out or put in; ``end_word`` counts the document's words up to the end
-    of the match. Case and punctuation don't matter. Items of fewer than three
-    words, null texts and empty texts match nothing. Repeated rows each give
-    their own pairs.
+    of the match. Case and punctuation don't matter. A match is worth three
+    words or more, so shorter items, null texts and empty texts match nothing.
+    Repeated rows each give their own pairs.
     """
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).filter("item is not null")

@@ -219,6 +219,33 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(table(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_evenly_spread_edits_are_found(spark):
+    rng = random.Random(9)
+    items = [(i, " ".join(f"i{i}w{j}" for j in range(size))) for i, size in enumerate((12, 12, 70, 70, 70, 6))]
+    edits = {0: {5}, 1: set(), 2: set(range(3, 70, 7)), 3: set(range(2, 70, 3)), 4: {30}, 5: {3}}
+    filler = " ".join(f"f{rng.randrange(300)}" for _ in range(3000))
+    rows = [(i, " ".join([filler, *("new" if j in edits[i] else word for j, word in enumerate(text.split())), filler]))
+            for i, text in items]
+    rows += [(10 + i, text) for i, text in items]  # unchanged copies don't hide the edited ones
+    rows += [(20, items[4][1].replace(" ", " and ")), (21, "i5w0 i5w1 other words")]
+    found = decontamination.find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    scores = {(r["doc_id"], r["item_id"]): r["score"] for r in found.collect()}
+    assert set(scores) == {(i + more, i) for i in range(6) for more in (0, 10)} | {(20, 4)}
+    assert scores[0, 0] == pytest.approx(21 / 24) and scores[10, 0] == 1
+
+
+def test_no_match_is_missed_for_its_bound():
+    rng = random.Random(10)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 12))) for _ in range(60)]
+    items = decontamination.Items(list(enumerate(texts)))
+    for size in (0, 1, 2, 5, 20, 60) * 5:
+        words = items.read(" ".join(rng.choice("abcdefghxyz") for _ in range(size)))
+        scores = [decontamination.align(own, words)[0] for _, own in items.words]
+        assert {i: share for i, share, _ in items.matches(words, 0.5)} == {
+            i: score / 2 / len(own) for (i, own), score in zip(items.words, scores)
+            if score >= 6 and score >= len(own)}
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rng = random.Random(8)
     rows = ODD + [(100 + i, "same text " * 5 if i % 3 == 0 else "x" * rng.randrange(200)) for i in range(6000)]
