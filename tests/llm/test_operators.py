@@ -105,6 +105,19 @@ def test_account_numbers_need_their_checksum_and_context_raises_scores(spark):
     assert found[4][0]["score"] > found[3][0]["score"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers from public descriptions of the format, and one of a made-up country.
+    numbers = ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947",
+               "MT84MALT011000012345MTLCAST001S", "FR14 2004 1010 0505 0001 3M02 606")
+    cases = [(f"to {number}{more}", [number]) for number in numbers for more in (
+        " Please pay", " BIC COBADEFF", " 2024", " A", "", ".")]
+    cases += [(" ".join(numbers), list(numbers)), ("to ZZ33 1234 5678 9012 345, please", ["ZZ33 1234 5678 9012 345"]),
+              (f"{numbers[0]}0 {numbers[0]}X x{numbers[0]}", [])]
+    rows = pii.find_personal_data(table(spark, [(i, text) for i, (text, _) in enumerate(cases)])).collect()
+    assert [[r["text"][x["start"]:x["end"]] for x in r["personal_data"] if x["kind"] == "iban"] for r in sorted(
+        rows, key=lambda r: r["doc_id"])] == [found for _, found in cases]
+
+
 def test_secrets_equal_plain_patterns_and_random_runs_are_found(spark):
     def plain(text):
         found = [(m.start(), "assign", m.end()) for m in re.finditer(
