@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BLANK = re.compile(r"[ \t\n\r\f]+")
 INVISIBLE = {"head", "script", "style", "template", "noscript", "textarea", "select", "datalist", "iframe", "object",
              "svg", "math", "audio", "video", "canvas", "title"}
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template",
+           "title"}  # all other content ends an open head
 NO_CONTENT = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "blockquote", "pre", "table", "hr", "figure"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt",
@@ -66,7 +68,13 @@ class _Page(HTMLParser):
         self.hidden = 0
         self.lists: list[int | None] = []  # the next number of each open list; None for plain marks
 
+    def _end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self._end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS and self.count["p"]:
             self._close({"p"}, BOXES)
         if tag in IMPLIED:
@@ -151,6 +159,8 @@ class _Page(HTMLParser):
             self._close({tag}, {"table"} if tag != "table" else set())
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and BLANK.sub("", data):
+            self._end_head()
         if self.hidden:
             return
         if self.count["pre"]:

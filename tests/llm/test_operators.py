@@ -282,6 +282,14 @@ def test_pages_are_laid_out(spark):
     assert found == {1: expected, 2: "", 3: "", 4: "deep", 5: "- x"}
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>T</title><body><p>Hello</body></html>", "<head><title>T</title><meta charset=utf-8><p>Hello",
+    "<head><style>p {}</style>\n<script>no()</script>\nHello", "<head><link rel=icon><img src=x>Hello",
+    "<head><title>T</title></head><body>Hello", "<head><head><title>T</title><div>Hello</div></head>"])
+def test_heads_end_where_the_page_starts(html):
+    assert html_text.visible_text(html) == "Hello"
+
+
 def test_queries_run_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(folder):
