@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = re.compile(r"[ \t\n\r\f]+")
-INVISIBLE = {"head", "script", "style", "template", "noscript", "textarea", "select", "datalist", "iframe", "object",
-             "svg", "math", "audio", "video", "canvas", "title"}
+INVISIBLE = {"head", "script", "style", "template", "noscript", "datalist", "iframe", "object", "audio",
+             "video", "canvas", "title"}
+INVISIBLE_IN = {"svg": {"desc", "defs", "metadata", "symbol", "clippath", "mask", "marker", "pattern"},
+                "math": {"annotation", "annotation-xml", "mphantom"}}
 IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template",
            "title"}  # all other content ends an open head
 NO_CONTENT = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -32,7 +34,9 @@ BOXES = {"li", "td", "th", "table"}  # laid out by themselves, then placed in wh
 IMPLIED = {"li": ({"li"}, {"table", "td", "th", "ul", "ol"}), "tr": ({"tr", "td", "th"}, {"table"}),
            "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
            **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tr", "td", "th", "tbody", "thead", "tfoot"}, {"table"})),
-           **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, BOXES | {"dl"}))}
+           **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, BOXES | {"dl"})),
+           "option": ({"option"}, BOXES | {"select"}), "optgroup": ({"option", "optgroup"}, BOXES | {"select"}),
+           **dict.fromkeys(("select", "input", "textarea"), ({"select"}, set()))}
 DEEPEST_INDENT = 20
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 
@@ -59,6 +63,27 @@ class _Box:
             self.gap = False
 
 
+class _Options:
+    """The options of a select element, of which a drop-down shows the chosen one and a list box all."""
+
+    def __init__(self, given: dict[str, str | None]):
+        size = given.get("size") or ""
+        self.listed = "multiple" in given or size.isascii() and size.isdigit() and size.strip("0") not in ("", "1")
+        self.found: list[tuple[list[str], dict[str, str | None]]] = []
+
+    def shown(self) -> list[str]:
+        if self.listed:
+            chosen = [x for x in self.found if not _is_hidden(x[1])]
+        else:
+            chosen = [x for x in self.found if "selected" in x[1]][-1:] or [
+                x for x in self.found if "disabled" not in x[1]][:1]
+        return [given.get("label") or "".join(words) for words, given in chosen]
+
+
+def _is_hidden(given: dict[str, str | None]) -> bool:
+    return "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
+
+
 class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -67,12 +92,16 @@ class _Page(HTMLParser):
         self.count: Counter[str] = Counter()
         self.hidden = 0
         self.lists: list[int | None] = []  # the next number of each open list; None for plain marks
+        self.options = _Options({})  # of the open select element
 
     def _end_head(self) -> None:
         while self.open and self.open[-1][0] == "head":
             self._end()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.count["textarea"]:  # holds plain text only
+            self.handle_data(self.get_starttag_text() or "")
+            return
         if tag not in IN_HEAD:
             self._end_head()
         if tag in BLOCKS and self.count["p"]:
@@ -81,12 +110,20 @@ class _Page(HTMLParser):
             closes, within = IMPLIED[tag]
             while self._close(closes, within):
                 pass
-        if tag in BLOCKS or tag == "br":
+        if tag in BLOCKS or tag in ("br", "textarea"):
             self._show(tag)
+        if self._stands_apart(tag):
+            self.boxes[-1].words.append(" ")
         if tag in NO_CONTENT:
             return
         given = dict(attrs)
-        hides = tag in INVISIBLE or "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style") or ""))
+        hides = tag in INVISIBLE or any(self.count[x] and tag in INVISIBLE_IN[x] for x in INVISIBLE_IN)
+        if tag == "select":
+            self.options = _Options(given)
+        if tag == "option" and self.count["select"]:
+            self.options.found.append(([], given))  # a drop-down shows its chosen option even if that is hidden
+        else:
+            hides = hides or _is_hidden(given)
         self.open.append((tag, hides))
         self.count[tag] += 1
         self.hidden += hides
@@ -103,6 +140,11 @@ class _Page(HTMLParser):
         if tag == "tr" and not self.hidden:
             self.boxes[-1].rows.append([])
 
+    def _stands_apart(self, tag: str) -> bool:
+        """Whether a drawing's label or a part of a formula has a place of its own."""
+        return bool(self.count["svg"] and tag == "text" or self.count["math"] and (
+            tag == "mtd" or self.open[-1][0] == "mfrac")) and not self.hidden
+
     def _show(self, tag: str) -> None:
         if not self.hidden:
             self.boxes[-1].end_line(tag in SPACED)
@@ -129,8 +171,17 @@ class _Page(HTMLParser):
             box.end_line()
             if not self.hidden:
                 self._place(tag, box)
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or tag == "textarea":
             self._show(tag)
+        elif tag == "select" and not self.hidden:
+            for text in self.options.shown():
+                if self.options.listed:
+                    self._show(tag)
+                self.boxes[-1].words += [" ", text, " "]
+            if self.options.listed:
+                self._show(tag)
+        elif self.open and self._stands_apart(tag):
+            self.boxes[-1].words.append(" ")
         if tag in ("ul", "ol"):
             self.lists.pop()
         self.hidden -= hides
@@ -152,8 +203,16 @@ class _Page(HTMLParser):
         outer.add(lines)
         outer.gap |= tag == "table"
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        is_text = self.count["textarea"]
+        self.handle_starttag(tag, attrs)
+        if not is_text:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
-        if tag == "br":
+        if self.count["textarea"] and tag != "textarea":
+            self.handle_data(f"</{tag}>")
+        elif tag == "br":
             self._show(tag)
         elif tag not in NO_CONTENT:
             self._close({tag}, {"table"} if tag != "table" else set())
@@ -163,7 +222,16 @@ class _Page(HTMLParser):
             self._end_head()
         if self.hidden:
             return
-        if self.count["pre"]:
+        if self.count["select"]:
+            if self.count["option"] and self.options.found:
+                self.options.found[-1][0].append(data)
+        elif self.count["textarea"]:
+            first, *others = data.split("\n")
+            self.boxes[-1].words.append(first)
+            for line in others:
+                self.boxes[-1].end_line()
+                self.boxes[-1].words.append(line)
+        elif self.count["pre"]:
             first, *others = data.split("\n")
             self.boxes[-1].words.append(first)
             for line in others:

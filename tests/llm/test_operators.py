@@ -290,6 +290,23 @@ def test_heads_end_where_the_page_starts(html):
     assert html_text.visible_text(html) == "Hello"
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>.",
+     "So x=2."),
+    ("<math><mfrac><mn>1</mn><mn>2</mn></mfrac></math>", "1 2"),
+    ("<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0'/><text>Gas</text><text>Oil</text></svg>"
+     "<desc>yes</desc>", "Gas Oil yes"),
+    ("Note<textarea rows=2>one <b>\ntwo</b> &amp; <br/></textarea>end", "Note\none <b>\ntwo</b> & <br/>\nend"),
+    ("Unit <select><option>MWh<option selected>GWh<option>TWh</select> a day", "Unit GWh a day"),
+    ("<select><option disabled>no</option><optgroup label=x><option>first</option><option>no</option></select>", "first"),
+    ("<select><option selected disabled hidden>Choose</option><option>no</option></select>", "Choose"),
+    ("<select multiple><option>a<option hidden>no<option label=b>no</select>c", "a\nb\nc"),
+    ("<div hidden><svg><text>no</text></svg><select><option>no</select><textarea>no</textarea></div>yes", "yes"),
+    ("<select><option>a<input>b", "a b")])
+def test_formulas_drawings_and_fields_are_shown(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_queries_run_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(folder):
