@@ -55,6 +55,12 @@ class _Box:
             self.add([text])
         self.gap |= spaced
 
+    def end(self) -> None:
+        """End the last line and add cells that no table holds."""
+        self.end_line()
+        for row in self.rows:
+            self.add(_aligned([row]))
+
     def add(self, lines: list[str]) -> None:
         if lines:
             if self.gap and self.lines:
@@ -168,7 +174,10 @@ class _Page(HTMLParser):
         self.count[tag] -= 1
         if tag in BOXES:
             box = self.boxes.pop()
-            box.end_line()
+            if tag == "table":
+                box.end_line()
+            else:
+                box.end()
             if not self.hidden:
                 self._place(tag, box)
         elif tag in BLOCKS or tag == "textarea":
@@ -250,9 +259,7 @@ class _Page(HTMLParser):
     def text(self) -> str:
         while self.open:
             self._end()
-        self.boxes[0].end_line()
-        for row in self.boxes[0].rows:  # cells without a table
-            self.boxes[0].add(_aligned([row]))
+        self.boxes[0].end()
         return "\n".join(self.boxes[0].lines)
 
 

@@ -307,6 +307,10 @@ def test_formulas_drawings_and_fields_are_shown(html, text):
     assert html_text.visible_text(html) == text
 
 
+def test_cells_outside_tables_are_kept():
+    assert html_text.visible_text("<ul><li><td>text</td></li><li>a<tr><td>b<td>c</ul>") == "- text\n- a\n  b  c"
+
+
 def test_queries_run_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(folder):
