@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gasworks.llm import (
     bpe, decontamination, html_text, near_copies, passages, pii, quality, queries, secret_scan, shards, token_counts,
 )
@@ -213,6 +214,19 @@ def test_near_copies_form_groups(spark):
     assert all(key == group or {key, group} <= {1, 2} for key, group in found if key < 1000)
 
 
+def test_stages_keep_documents_with_missing_and_shared_ids(spark, tmp_path):
+    rng = random.Random(11)
+    a, b, c, d, e = (" ".join(f"{name}{rng.randrange(500)}" for _ in range(100)) for name in "abcde")
+    docs = table(spark, [(None, a), (None, b), (5, c), (5, d), (7, c), (None, d), (3, e), (3, e), (9, f"{e} more")])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=repr) == sorted(
+        [(None, a), (None, b), (5, c), (5, d), (3, e)], key=repr)
+    spark.createDataFrame([(1, a), (2, d)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs.limit(4), str(tmp_path))
+    assert {(r["doc_id"], r["text"]) for r in clean.collect()} == {(None, b), (5, c)}
+
+
 def test_components_follow_long_chains(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 50), (100, 60)]
     found = near_copies.components(spark.createDataFrame(links, "a long, b long")).collect()
