@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasworks.llm import (
-    bpe, decontamination, html_text, near_copies, passages, pii, quality, secret_scan, shards, token_counts,
+    alignment, bpe, decontamination, html_text, jaccard_join, near_copies, passages, pii, quality, search, secret_scan,
+    shards, token_counts,
 )
+from gasworks.llm.regions import written
 from gasworks.llm.text import joined_spans
 from gasworks.tables import read_table
 
@@ -86,3 +88,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each web page."""
     return html_text.extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by nine tenths of their word triples, with the component that links lead through."""
+    return jaccard_join.link_similar(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual its matches are in the corpus."""
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents")).withColumn("groups_sha256", F.when(
+        F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")).drop("groups")
+    return alignment.link_counts(written(aligned, "aligned"))
