@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasworks.llm.regions import (
-    Sets, components, digest, each_region, feature_counts, leaders, least_reached, shingles, written,
+    Sets, components, digest, each_region, feature_counts, leaders, least_reached, shingles, texts_of, written,
 )
 
 SHINGLE = 3
@@ -134,10 +134,8 @@ def link_similar(documents: DataFrame, least: float = 0.9, key: str = "doc_id",
     maybe = written(each_region(
         _in_blocks(regions).join(nodes.select("node", "n_shingles", "bins"), "node"), REGION, _maybe_linked(least),
         "leader binary, low int, high int, block int, node binary"), "candidates")
-    candidates = texts.select(digest(F.col("text")).alias("node"), "text").join(
-        maybe.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     compared = maybe.join(maybe.groupBy("node").agg(F.collect_set("leader").alias("leaders")), "node").join(
-        nodes.select("node", "copies"), "node").join(candidates, "node")
+        nodes.select("node", "copies"), "node").join(texts_of(texts, maybe), "node")
     found = written(each_region(compared, REGION, _linked(least), "node binary, first binary, n_links long"), "links")
 
     reached = components(found.filter("first < node").select(F.col("node").alias("a"), F.col("first").alias("b")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gasworks.session import new_output_dir, shared_dir
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+PARTS = 1024  # of a table of counts, each added up in one place
 WIDE = 4096  # columns of a table of sets that are multiplied at once
 LEAF, PIVOTS = 256, 12  # sets compared directly; pivots of a larger part
 
@@ -59,13 +60,18 @@ def feature_counts(texts: DataFrame, features: Callable[[str], np.ndarray], size
             for text in batch["text"]:
                 found[np.unique(features(text))] += 1
                 found[-1] += 1
-        held = np.flatnonzero(found)
-        yield pd.DataFrame({"feature": held, "n": found[held]})
+        yield pd.DataFrame({"part": range(PARTS), "counts": [x.tobytes() for x in np.array_split(found, PARTS)]})
 
-    counts = np.zeros(size + 1, np.int64)
-    rows = texts.mapInPandas(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
-    counts[rows["feature"]] = rows["n"]
-    return counts
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"], batch["counts"], strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield pd.DataFrame({"part": list(sums), "counts": [x.tobytes() for x in sums.values()]})
+
+    types = "part int, counts binary"
+    parts = texts.mapInPandas(count, types).repartition("part").mapInPandas(add_up, types).collect()
+    return np.concatenate([np.frombuffer(counts, np.int64) for _, counts in sorted(parts)] or [np.zeros(size + 1, np.int64)])
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
@@ -75,6 +81,13 @@ def written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) of the given nodes, each once."""
+    # The nodes grow with the corpus, so they aren't broadcast even where a small corpus would allow it.
+    return texts.select(digest(F.col("text")).alias("node"), "text").join(
+        nodes.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"])
+
+
 def leaders(members: DataFrame, *key: str) -> DataFrame:
     """(leader, node) for all texts that share a key with others; the leader is the least node with that key."""
     shared = members.groupBy(*key).agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter(
