@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasworks.functions.lookups import BASIN_SLUGS, DEFAULT_YOY_TOLERANCE_DAYS, YOY_TOLERANCE_DAYS
-from gasworks.operators import asof, eu, exports, quality, rigs, seasonal, series, storage, supply, windows
+from gasworks.operators import (
+    asof, eu, exports, history, quality, rigs, seasonal, series, storage, supply, validation, windows,
+)
 from gasworks.operators.current import current_rows
 from gasworks.operators.divergence import classify_regime as _classify_regime
 from gasworks.operators.divergence import storage_divergence as _storage_divergence
@@ -32,7 +34,8 @@ def reference_time(spark: SparkSession, folder: str) -> dt.datetime:
 
 
 def reference_date(spark: SparkSession, folder: str) -> dt.date:
-    return reference_time(spark, folder).date()
+    """The day of :func:`reference_time` in the session's time zone, whatever this machine's."""
+    return gas_series(spark, folder).agg(F.max(F.to_date("ingested_at")).alias("d")).first()["d"]
 
 
 def _all_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,3 +330,13 @@ def curated_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def series_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Key figures at the latest row of every series of every dataset."""
     return quality.series_kpis(gas_series(spark, folder))
+
+
+def point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """What each series' latest figure was on every past Friday, without later knowledge."""
+    return history.point_in_time(gas_series(spark, folder))
+
+
+def validate_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing periods, and stored totals that disagree with their parts."""
+    return validation.validate(gas_series(spark, folder))
