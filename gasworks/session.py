@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -54,3 +55,8 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder in which a job keeps its state between runs over the same input folder."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
