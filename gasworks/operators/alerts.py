@@ -55,34 +55,35 @@ def _deliverable(attempts: DataFrame, ttl: int) -> DataFrame:
 def send_times(attempts: DataFrame, ledger: DataFrame, ttl_days: int = TTL_DAYS) -> DataFrame:
     """Every successful send of the replay: ``dedup_key``, ``id``, ``t`` (micros), ``b`` (TTL bucket).
 
-    Only deliverable attempts can become sends; the first send of a key is
-    its first deliverable attempt at least a TTL after the ledger's send, and
-    each later one is the successor of the previous (:func:`_successors`).
-    The chain is marked by pointer doubling: round ``k`` follows pointers
-    that jump ``2^k`` sends, so a key with ``n`` sends needs ``log2(n)``
-    rounds of joins on attempt ids, each spread evenly over tasks. A bucket
-    holds at most one send, so the rounds needed are bounded by the number
-    of TTL buckets of the calendar span.
+    Only deliverable attempts at least a TTL after the ledger's send can
+    become sends. Wherever a TTL passes without one, the next one is a send
+    whatever came before, so a key's attempts fall into bursts that are
+    decided by themselves. Within a burst each further send is the successor
+    of the one before (:func:`_successors`), marked by pointer doubling: round
+    ``k`` follows pointers that jump ``2^k`` sends. A bucket holds at most one
+    send, so a burst within one bucket needs no rounds at all.
     """
     ttl = ttl_days * DAY_MICROS
-    deliverable = _deliverable(attempts, ttl)
-    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
-    eligible = F.col("_ledger").isNull() | (F.col("t") >= F.col("_ledger") + F.lit(ttl))
-    start = (deliverable.join(last, ["dedup_key"], "left")
-             .groupBy("dedup_key").agg(F.min(F.when(eligible, F.struct("t", "id"))).alias("_s"))
-             .filter(F.col("_s").isNotNull()).select("dedup_key", F.col("_s.id").alias("id")))
-    jump = _successors(deliverable, ttl).select("id", "nxt")
-    buckets = deliverable.groupBy("dedup_key").agg(F.count_distinct("b").alias("n")).agg(F.max("n")).first()[0] or 0
     shared_dir(attempts.sparkSession)
-    reached = start
-    rounds = max(1, math.ceil(math.log2(buckets + 1)))
-    for round_no in range(rounds):
+    last = ledger.groupBy("dedup_key").agg(F.max(F.unix_micros("sent_at")).alias("_ledger"))
+    deliverable = _deliverable(attempts, ttl).join(last, ["dedup_key"], "left").filter(
+        F.col("_ledger").isNull() | (F.col("t") >= F.col("_ledger") + F.lit(ttl))).drop("_ledger")
+    by_bucket = Window.partitionBy("dedup_key").orderBy("b")
+    quiet = F.col("_first.t") - F.lag("_last").over(by_bucket) >= F.lit(ttl)
+    buckets = (deliverable.groupBy("dedup_key", "b").agg(F.min(F.struct("t", "id")).alias("_first"), F.max("t").alias("_last"))
+               .withColumn("_opens", F.coalesce(quiet, F.lit(True)))
+               .withColumn("_burst", F.sum(F.col("_opens").cast("int")).over(by_bucket))).checkpoint()
+    reached = buckets.filter("_opens").select("dedup_key", F.col("_first.id").alias("id"))
+    longest = buckets.groupBy("dedup_key", "_burst").count().agg(F.max("count")).first()[0] or 1
+    rounds = math.ceil(math.log2(longest))
+    if rounds:
+        jump = _successors(deliverable, ttl).select("id", "nxt").checkpoint()
+    for left in range(rounds - 1, -1, -1):
         moved = reached.join(jump, ["id"]).filter(F.col("nxt").isNotNull()).select("dedup_key", F.col("nxt").alias("id"))
         reached = reached.unionByName(moved).distinct()
-        twice = jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"), "left")
-        jump = twice.select(F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt"))
-        if round_no % 3 == 2 and round_no < rounds - 1:
-            reached, jump = reached.checkpoint(), jump.checkpoint()
+        if left:
+            twice = jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"), "left")
+            jump = twice.select(F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt")).checkpoint()
     return reached.join(deliverable.select("id", "t", "b"), ["id"])
 
 
