@@ -118,9 +118,10 @@ def judge(documents: DataFrame, text: str = "text", least: float = 0.5) -> DataF
     # There are at most three votes to the power of the number of rules, however many documents.
     seen = measured.groupBy(votes.alias("votes")).count().collect()
     places = {vote: i for i, vote in enumerate(VOTES)}
-    patterns = np.array([[places[v] for v in row["votes"]] for row in seen], int).reshape(len(seen), -1)
-    start, odds = fit_votes(patterns, np.array([row["count"] for row in seen], float)) if seen else (0.0, None)
-    added = [] if odds is None else [
+    rules = len(rule_votes(F.col("_measures")))
+    patterns = np.array([[places[v] for v in row["votes"]] for row in seen], int).reshape(len(seen), rules)
+    start, odds = fit_votes(patterns, np.array([row["count"] for row in seen], float))
+    added = [
         F.when(vote == GOOD, float(good)).when(vote == BAD, float(bad)).otherwise(float(none))
         for vote, (good, none, bad) in zip(rule_votes(F.col("_measures")), odds, strict=True)]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

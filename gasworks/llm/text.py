@@ -59,7 +59,7 @@ def find_all(text: Column, pattern: str, group: int = 0, around: int = 0) -> Col
 
 def characters(text: Column) -> Column:
     """The characters of a text that isn't empty, one by one."""
-    return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substr(text, i, F.lit(1)))
+    return F.split(text, "")  # in one pass, where taking each by its place would start from the beginning again
 
 
 def joined_spans(spans: Column) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -227,6 +228,22 @@ def test_stages_keep_documents_with_missing_and_shared_ids(spark, tmp_path):
     assert {(r["doc_id"], r["text"]) for r in clean.collect()} == {(None, b), (5, c)}
 
 
+def test_empty_tables_go_through_every_stage(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    assert quality.judge(docs).count() == 0
+    spark.createDataFrame([(1, "some words of an item")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_long_random_strings_are_scanned_in_time(spark):
+    rng = random.Random(11)
+    text = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/") for _ in range(1_000_000))
+    start = time.monotonic()
+    found = secret_scan.find_secrets(table(spark, [(1, text)])).first()["secrets"]
+    assert found and time.monotonic() - start < 60
+
+
 def test_components_follow_long_chains(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 50), (100, 60)]
     found = near_copies.components(spark.createDataFrame(links, "a long, b long")).collect()
