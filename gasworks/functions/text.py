@@ -39,3 +39,10 @@ def signed_int(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     r = F.bround(c, 0)
     return F.when(r == 0, F.lit("0")).otherwise(F.format_string("%+,.0f", r))
+
+
+def quote_numbers(json_text: Column) -> Column:
+    """JSON text with its bare numbers as strings, so that parsing doesn't write them anew (12.50 stays 12.50)."""
+    parts = F.regexp_extract_all(json_text, F.lit(r'"(?:[^"\\]|\\.)*+"|[^"]++|"'), F.lit(0))
+    return F.array_join(F.transform(parts, lambda part: F.when(part.startswith('"'), part).otherwise(
+        F.regexp_replace(part, r"-?[0-9][0-9.eE+-]*", '"$0"'))), "")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gasworks.operators import alerts, health, rigs, storage
 from gasworks.operators.current import current_rows
-from gasworks.session import new_output_dir
+from gasworks.session import job_dir, new_output_dir
+from gasworks.streaming.keyed import KeyedTable
 from gasworks.tables import gas_series, read_table
 
 log = logging.getLogger(__name__)
@@ -30,27 +31,27 @@ def _rig_detector(gas: DataFrame, threshold: float = 20.0) -> DataFrame:
 DETECTORS = (("storage_print", _storage_detector), ("rig_move", _rig_detector))
 
 
-def detect_all_events(gas: DataFrame, failures: list | None = None) -> DataFrame:
-    """Union of every detector's events; a failing detector is skipped and recorded.
+def detect_all_events(gas: DataFrame, failures: list | None = None, detectors=DETECTORS) -> DataFrame:
+    """Union of every detector's events; one that fails is left out and recorded.
 
-    ``failures`` (when given) receives ``(kind, error)`` for each detector
-    that could not be planned.
+    Each detector runs by itself and its events are stored, so an error while
+    it runs stops no other. ``failures`` (when given) receives ``(kind, error)``
+    of those that failed; they are also written beside the events.
     """
-    parts = []
-    for kind, detector in DETECTORS:
+    spark, root = gas.sparkSession, new_output_dir(gas.sparkSession, "events")
+    found, failed = spark.createDataFrame([], EVENT_SCHEMA), []
+    for kind, detector in detectors:
         try:
-            events = detector(gas).select("dedup_key", F.lit(kind).alias("kind"), "period", "html_body")
-            parts.append(events)
+            detector(gas).select("dedup_key", F.lit(kind).alias("kind"), "period", "html_body").write.parquet(f"{root}/{kind}")
+            found = found.unionByName(spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/{kind}"))
         except Exception as exc:
             log.warning("detector %s failed: %s", kind, exc)
-            if failures is not None:
-                failures.append((kind, f"{type(exc).__name__}: {exc}"))
-    if not parts:
-        return gas.sparkSession.createDataFrame([], EVENT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.dropDuplicates(["dedup_key"])
+            failed.append((kind, f"{type(exc).__name__}: {exc}"))
+    if failed:
+        spark.createDataFrame(failed, "kind string, error string").write.parquet(f"{root}/_failures")
+        if failures is not None:
+            failures.extend(failed)
+    return found.dropDuplicates(["dedup_key"])
 
 
 def compose_alerts(gas: DataFrame, ledger: DataFrame, log_df: DataFrame, now: dt.datetime, include_health: bool = False,
@@ -127,14 +128,24 @@ def dedup_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def alert_run(spark: SparkSession, folder: str) -> DataFrame:
     """Detect, gate against the ledger, queue to the outbox and update the ledger.
 
-    ``now`` is the latest ``ingested_at`` of the curated data.
+    ``now`` is the latest ``ingested_at`` of the curated data. Outbox and
+    ledger are kept between runs over the same folder. A run with the same
+    ``now`` takes the place of the one before, so it queues nothing twice; a
+    later one knows what earlier ones have queued.
     """
     gas = gas_series(spark, folder)
-    now = gas.agg(F.max("ingested_at").alias("t")).first()["t"]
-    ledger = read_table(spark, folder, "alert_ledger")
-    root = new_output_dir(spark, "alerts")
-    compose_alerts(gas, ledger, read_table(spark, folder, "health_log"), now).write.parquet(f"{root}/decisions")
-    decisions = spark.read.parquet(f"{root}/decisions")
-    decisions.filter(F.col("decision") == "queued").write.parquet(f"{root}/outbox")
-    ledger_after_run(ledger, decisions, now).write.parquet(f"{root}/ledger")
+    now, micros = gas.agg(F.max("ingested_at"), F.unix_micros(F.max("ingested_at"))).first()
+    root = job_dir(spark, "alerts", folder)
+    outbox = KeyedTable(spark, f"{root}/outbox", ("dedup_key", "queued_at"), "dedup_key string, queued_at timestamp, body string")
+    earlier = outbox.read().filter(F.unix_micros("queued_at") < micros).select("dedup_key", F.col("queued_at").alias("sent_at"))
+    ledger = read_table(spark, folder, "alert_ledger").select("dedup_key", "sent_at").union(earlier)
+    path = new_output_dir(spark, "decisions")
+    compose_alerts(gas, ledger, read_table(spark, folder, "health_log"), now).write.parquet(path)
+    decisions = spark.read.parquet(path)
+    queued = decisions.filter(F.col("decision") == "queued").withColumn("queued_at", F.timestamp_micros(F.lit(micros)))
+    stale = outbox.read().filter(F.unix_micros("queued_at") == micros).select("dedup_key", "queued_at")
+    outbox.replace(queued.select("dedup_key", "queued_at").union(stale), queued, micros)
+    kept = KeyedTable(spark, f"{root}/ledger", ("dedup_key",), "dedup_key string, sent_at timestamp")
+    after = ledger_after_run(ledger, decisions, now)
+    kept.replace(after.select("dedup_key").union(kept.read().select("dedup_key")), after, micros)
     return decisions

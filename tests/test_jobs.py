@@ -15,9 +15,10 @@ from gasworks.operators import alerts, gates, seasonal
 from gasworks.operators.current import current_rows
 from gasworks.plans import alerting, analytics, bundle, curation, landing
 from gasworks.plans.publish import publish_dataset, read_curated, read_dataset, read_health
-from gasworks.session import new_output_dir
+from gasworks.session import job_dir, new_output_dir
 from gasworks.sources import links, responses, workbooks
-from gasworks.tables import gas_series
+from gasworks.streaming.keyed import KeyedTable
+from gasworks.tables import SCHEMAS, gas_series
 from tests.compare import assert_same, duckdb_for, spark_result, sql_result
 
 STORAGE_PRINT_FIELDS = """WITH s AS (SELECT * FROM gas_series WHERE dataset = 'eia_storage'),
@@ -68,11 +69,39 @@ def test_detect_events_is_union_of_detectors(spark, sf001):
     assert len(events) == len({e.dedup_key for e in events})
 
 
-def test_detect_events_survives_a_failing_detector(spark):
-    empty = spark.createDataFrame([], "dataset string, series_id string, region string, period date, value double, "
-                                      "ingested_at timestamp")
-    failures = []
-    assert alerting.detect_all_events(empty, failures).count() == 0
+def test_detect_events_survives_a_failing_detector(spark, sf0001):
+    def failing(gas):
+        return gas.select(F.raise_error(F.lit("out of order")).cast("string").alias("dedup_key"), "period",
+                          F.lit("x").alias("html_body"))
+
+    gas, failures = gas_series(spark, sf0001), []
+    expected = {tuple(r) for r in alerting.detect_all_events(gas).collect()}
+    found = alerting.detect_all_events(gas, failures, (("failing", failing), *alerting.DETECTORS))
+    assert {tuple(r) for r in found.collect()} == expected
+    assert [kind for kind, _ in failures] == ["failing"] and "out of order" in failures[0][1]
+    assert alerting.detect_all_events(gas.limit(0)).count() == 0
+
+
+def test_alert_run_again_leaves_one_outbox(spark, tmp_path):
+    day = dt.datetime(2026, 4, 24, 12)
+    rows = [("eia_storage", "eia", "storage", None, dt.date(2026, 4, 24) - dt.timedelta(days=7 * i), 100.0 + i, "Bcf", "Lower 48", day)
+            for i in range(60)]
+    spark.createDataFrame(rows, SCHEMAS["gas_series"]).write.parquet(f"{tmp_path}/gas_series.parquet")
+    for name in ("alert_ledger", "health_log"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    first, second = ([tuple(r) for r in alerting.alert_run(spark, str(tmp_path)).collect()] for _ in range(2))
+    outbox = KeyedTable(spark, f"{job_dir(spark, 'alerts', str(tmp_path))}/outbox", ("dedup_key", "queued_at"),
+                        "dedup_key string, queued_at timestamp, body string").read()
+    assert first == second and [r[1] for r in first] == ["queued"] and outbox.count() == 1
+
+
+@pytest.mark.parametrize("number", ["12.50", "12345678.0", "1e3", "-0.10", "7"])
+def test_bare_numbers_stay_as_written(spark, number):
+    area = 'a: 5, "6" [7, 8]\\'
+    body = '{"response": {"data": [{"period": "2026-01-02", "area-name": %s, "value": %s}]}}' % (json.dumps(area), number)
+    row = spark.createDataFrame([(1, "eia_storage", body, 200)], "response_id bigint, feed string, body string, http_status int")
+    found = responses.read_json_envelope(row).first()
+    assert (found["value"], found["area_name"]) == (number, area)
 
 
 def test_alert_run_rerun_queues_nothing_twice(spark, sf001):
