@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasworks.session import new_output_dir
+from gasworks.llm.regions import written
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SEED = 8  # words whose hash can be a minimiser
@@ -86,21 +86,18 @@ def _without(window: int):
 
 
 def _windows(packed: Column, n: Column, window: int) -> Column:
-    """A digest of each window of a packed string."""
+    """A digest of each window of a packed string: 96 bits, compared among windows with the same minimiser."""
     return F.get(F.transform(F.array(F.split(packed, " ")), lambda words: F.transform(
-        F.sequence(F.lit(1), n), lambda i: F.unhex(F.md5(F.array_join(F.slice(words, i, window), " ").cast("binary"))))),
-        F.lit(0))
+        F.sequence(F.lit(1), n), lambda i: F.struct(
+            F.xxhash64(F.slice(words, i, window)), F.hash(F.slice(words, i, window))))), F.lit(0))
 
 
 def repeated_windows(keyed: DataFrame, window: int, key: str, text: Column) -> DataFrame:
     """For each text, ``starts``: where windows begin that also start elsewhere in ``keyed``."""
-    spark = keyed.sparkSession
-    runs = keyed.select(*TEXT, F.explode(_kmer_rows(window)(text)).alias("run")).select(*TEXT, "run.*")
+    runs = written(keyed.select(*TEXT, F.explode(_kmer_rows(window)(text)).alias("run")).select(*TEXT, "run.*"), "runs")
     # Read back as a table, so that Spark can split frequent minimisers in the join.
-    path = new_output_dir(spark, "minimisers")
-    runs.groupBy("minimiser").agg(F.count("*").alias("times")).filter("times > 1").select(
-        "minimiser", F.ceil(F.col("times") / BUCKET).cast("int").alias("parts")).write.parquet(path)
-    shared = spark.read.parquet(path)
+    shared = written(runs.groupBy("minimiser").agg(F.count("*").alias("times")).filter("times > 1").select(
+        "minimiser", F.ceil(F.col("times") / BUCKET).cast("int").alias("parts")), "minimisers")
     wanted = runs.join(shared, "minimiser").groupBy(*TEXT).agg(
         F.collect_set(F.struct("minimiser", "at", "n", "parts")).alias("runs"))
     travelling = keyed.join(wanted, TEXT).select(*TEXT, key, F.explode(F.arrays_zip(
