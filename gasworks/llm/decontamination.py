@@ -1,10 +1,16 @@
 """Benchmark items in training documents, also when they were edited.
 
-An item and a document are aligned by words (Smith-Waterman), and the share of
-the item that the alignment recovers is its score. Most pairs need no
-alignment: which of the item's words the document has, and which of them stand
-side by side in it, bound the score from above. Only pairs whose bound falls
-short are left out, so none that would score enough is missed.
+Rare word pairs lead from a passage to the items that it may hold. An item and
+a passage that share one are aligned by words (Smith-Waterman), and the share
+of the item that the alignment recovers is its score.
+
+No match is missed for want of a pair. Let an item have n words and a match
+score at least T, with 2 for each word found and -1 for each one changed, left
+out or put in. Of the item's neighbouring words, at least (2 T - n - 3) / 3
+pairs then stand in the passage with one word between them at most. All pairs
+but one fewer than that are seeds, and the ones left out are those that most
+items have. The words that a passage shares with an item, and which of them
+stand side by side, then bound the score from above and spare most alignments.
 
 A benchmark is compared in blocks of bounded size, each against all documents.
 """
@@ -30,7 +36,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 class Items:
     """A block of benchmark items, with their words by number."""
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    def __init__(self, rows: list[tuple[int, str]], least: float):
         self.numbers: dict[str, int] = {}
         words = [(item, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(
             (text or "").lower())], np.int64)) for item, text in rows]
@@ -41,6 +47,22 @@ class Items:
         self.row = np.concatenate([np.array([], np.int64), *(np.append(own, 0) for _, own in self.words)])
         self.pairs = self.row * self.base + np.append(self.row[1:], 0)
         self.sizes = self.whole // MATCH + 1
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.seeds, self.first, self.holders = self._index(least)
+
+    def _index(self, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rarer word pairs in order, where the items of each begin, and these items."""
+        at = np.flatnonzero(self.pairs % self.base * self.row)  # not the last words of items
+        pairs, owner = self.pairs[at], np.repeat(np.arange(len(self.sizes)), self.sizes)[at]
+        _, same, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        order = np.lexsort((-counts[same], owner))  # each item's pairs, the commonest first
+        enough = np.maximum(MATCH * FEWEST, (self.whole * least).astype(np.int64))
+        surest = -((self.sizes + 2 - 2 * enough) // 3)  # pairs that every match has
+        rank = np.arange(len(at)) - (self.starts - 2 * np.arange(len(self.sizes)))[owner]
+        kept = order[rank >= surest[owner] - 1]
+        kept = kept[np.argsort(pairs[kept], kind="stable")]
+        seeds, first = np.unique(pairs[kept], return_index=True)
+        return seeds, np.append(first, len(kept)), owner[kept]
 
     def read(self, text: str | None) -> np.ndarray:
         """The numbers of a text's words; 0 for words that no item has."""
@@ -50,20 +72,23 @@ class Items:
         """Which scores are a match for their items."""
         return (scores >= MATCH * FEWEST) & (scores / self.whole[items] >= least)
 
+    def seeded(self, passage: np.ndarray) -> np.ndarray:
+        """The places in ``words`` of all items that share a seed with the passage."""
+        near = np.unique(np.concatenate([passage[:-gap] * self.base + passage[gap:] for gap in (1, 2)]))
+        at = np.searchsorted(self.seeds, near)
+        found = at[np.append(self.seeds, -1)[at] == near]
+        return np.unique(self.holders[_ranges(self.first[found], self.first[found + 1] - self.first[found])])
+
     def candidates(self, passage: np.ndarray, least: float) -> np.ndarray:
         """The places in ``words`` of all items that may match the passage."""
+        items = self.seeded(passage)
+        if not len(items):
+            return items
         there = np.zeros(self.base, bool)
         there[passage] = True
         there[0] = False
-        held = there[self.row]
-        counts = np.add.reduceat(held, np.cumsum(self.sizes) - self.sizes, dtype=np.int64)
-        items = np.flatnonzero(self.enough(MATCH * counts, slice(None), least))
-        if not len(items):
-            return items
-        chosen = np.zeros(len(self.sizes), bool)
-        chosen[items] = True
-        at = np.flatnonzero(np.repeat(chosen, self.sizes))
-        held, ends = held[at], np.cumsum(self.sizes[items])
+        at, ends = _ranges(self.starts[items], self.sizes[items]), np.cumsum(self.sizes[items])
+        held = there[self.row[at]]
         # Neighbours in the item that are never neighbours in the passage have a gap between them.
         beside = np.sort(passage[:-1] * self.base + passage[1:])
         pairs = self.pairs[at]
@@ -91,6 +116,11 @@ class Items:
             yield self.words[i][0], score / int(self.whole[i]), end
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The best local alignment's score, and where it ends in the passage."""
     places = np.arange(len(passage) + 1)
@@ -106,7 +136,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 def _scan(texts: DataFrame, rows: list[tuple[int, str]], least: float, types: str) -> DataFrame:
     """Matches of one block of items with all documents."""
-    items = texts.sparkSession.sparkContext.broadcast(Items(rows))
+    items = texts.sparkSession.sparkContext.broadcast(Items(rows, least))
     if not items.value.words:
         return texts.sparkSession.createDataFrame([], types)
 
@@ -128,8 +158,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5, k
     left out or put in; ``end_word`` counts the document's words up to the end
     of the match. Case and punctuation don't matter. A match is worth three
     words or more, so shorter items, null texts and empty texts match nothing.
-    Repeated rows each give their own pairs.
+    Repeated rows each give their own pairs. ``least`` is 0.5 or more: below
+    that, a match need not have any two neighbouring words of its item.
     """
+    if least < 0.5:
+        raise ValueError("least must be 0.5 or more")
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).filter("item is not null")
     types = f"id {texts.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, " \

@@ -16,7 +16,6 @@ from gasworks.session import new_output_dir
 
 RANGES = 16  # for each shard
 SAMPLES = 32  # keys drawn for each range
-TOGETHER = 0.01  # equal texts stay in one shard up to this share of its bytes
 
 
 def splitters(rows: DataFrame, total: int, ranges: int) -> list[int]:
@@ -50,13 +49,15 @@ def _place(keys: list[int], value: Column, or_equal: bool) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), halve)
 
 
-def assign_shards(documents: DataFrame, shards: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int = 40, key: str = "doc_id", text: str = "text",
+                  together: float = 0.01) -> DataFrame:
     """Each document's ``shard`` and its place there: (key, size, text_crc32, shard, slot).
 
     The size is that of the text in UTF-8 plus 16 bytes; a null text counts as
     empty. Shards differ by little more than one document or one group of
-    equal texts. Slots count from 0 without gaps. Repeated rows each get a
-    slot of their own.
+    equal texts. Such a group stays in one shard if it fills no more than the
+    share ``together`` of it; 0 deals all groups out, for the evenest shards.
+    Slots count from 0 without gaps. Repeated rows each get a slot of their own.
     """
     spark = documents.sparkSession
     data = F.coalesce(F.col(text), F.lit(""))
@@ -80,7 +81,7 @@ def assign_shards(documents: DataFrame, shards: int = 40, key: str = "doc_id", t
     equal = Window.partitionBy("range", "key")
     here = F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = ranged.withColumn("here", here).withColumn(
-        "at", F.when(F.sum("size").over(equal) <= TOGETHER * total / shards, F.min("here").over(equal)).otherwise(
+        "at", F.when(F.sum("size").over(equal) <= together * total / shards, F.min("here").over(equal)).otherwise(
             F.col("here")) + F.get(F.lit(before).cast("array<long>"), F.col("range").cast("int")))
     placed = placed.withColumn("shard", F.floor(F.col("at") * shards / total).cast("int"))
     within = Window.partitionBy("range", "shard").orderBy("key", "tie")

@@ -281,7 +281,7 @@ def test_copies_with_evenly_spread_edits_are_found(spark):
 def test_no_match_is_missed_for_its_bound():
     rng = random.Random(10)
     texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 12))) for _ in range(60)]
-    items = decontamination.Items(list(enumerate(texts)))
+    items = decontamination.Items(list(enumerate(texts)), 0.5)
     for size in (0, 1, 2, 5, 20, 60) * 5:
         words = items.read(" ".join(rng.choice("abcdefghxyz") for _ in range(size)))
         scores = [decontamination.align(own, words)[0] for _, own in items.words]
@@ -290,6 +290,35 @@ def test_no_match_is_missed_for_its_bound():
             if score >= 6 and score >= len(own)}
 
 
+def test_search_time_hardly_grows_with_the_benchmark():
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(5000)]
+
+    def searched(count):
+        items = decontamination.Items([(i, " ".join(rng.choices(words, k=30))) for i in range(count)], 0.5)
+        passages = [items.read(" ".join(rng.choices(words, k=1000))) for _ in range(100)]
+        start = time.perf_counter()
+        candidates = sum(len(items.seeded(passage)) for passage in passages)
+        return candidates, time.perf_counter() - start
+
+    candidates, seconds = searched(20_000)
+    assert candidates < 100 * 20_000 / 100 and seconds < 5
+
+
+def test_seeds_reach_every_match_of_long_items():
+    rng = random.Random(13)
+    for least in (0.5, 0.55, 0.8):
+        items = decontamination.Items([(i, " ".join(rng.choice("abcdefghijkl") for _ in range(rng.randint(3, 40))))
+                                       for i in range(30)], least)
+        for _, own in items.words * 10:
+            edited = [x for word in own.tolist() for x in rng.choices(
+                ([word], [0], [], [word, 0], [word, 0, 0]), (6, 1, 1, 1, 1))[0]]
+            passage = np.array(edited, np.int64)
+            scores = [decontamination.align(other, passage)[0] for _, other in items.words]
+            expected = np.flatnonzero(items.enough(np.array(scores), slice(None), least))
+            assert set(expected) <= set(items.seeded(passage)) and set(expected) <= set(items.candidates(passage, least))
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rng = random.Random(8)
     rows = ODD + [(100 + i, "same text " * 5 if i % 3 == 0 else "x" * rng.randrange(200)) for i in range(6000)]
