@@ -3,12 +3,13 @@
 The tree builder closes elements that HTML lets authors leave open. Blocks
 start on lines of their own, with an empty line around paragraphs and the
 like; list items get marks and indents; the cells of a table are padded so
-that its columns line up.
+that its columns line up. Long cells are wrapped, except for the last of a row.
 """
 
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 from html.parser import HTMLParser
 from itertools import zip_longest
@@ -37,7 +38,9 @@ IMPLIED = {"li": ({"li"}, {"table", "td", "th", "ul", "ol"}), "tr": ({"tr", "td"
            **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, BOXES | {"dl"})),
            "option": ({"option"}, BOXES | {"select"}), "optgroup": ({"option", "optgroup"}, BOXES | {"select"}),
            **dict.fromkeys(("select", "input", "textarea"), ({"select"}, set()))}
-DEEPEST_INDENT = 20
+DEEPEST_INDENT = 20  # items of lists nested deeper stand below each other
+CELL_WIDTH = 60  # of cells with others to their right; longer words stick out
+NOT_SHOWN = {"hidden", "checkbox", "radio", "file", "password", "image", "color", "range"}  # values of such inputs
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 
 
@@ -47,10 +50,12 @@ class _Box:
         self.words: list[str] = []
         self.rows: list[list[list[str]]] = []
         self.mark, self.gap = mark, False
+        self.as_written = False  # whether the last line keeps its spaces
 
     def end_line(self, spaced: bool = False) -> None:
-        text = BLANK.sub(" ", "".join(self.words)).strip(" ")
-        self.words = []
+        text = "".join(self.words)
+        text = text.rstrip() if self.as_written else BLANK.sub(" ", text).strip(" ")
+        self.words, self.as_written = [], False
         if text:
             self.add([text])
         self.gap |= spaced
@@ -116,13 +121,18 @@ class _Page(HTMLParser):
             closes, within = IMPLIED[tag]
             while self._close(closes, within):
                 pass
-        if tag in BLOCKS or tag in ("br", "textarea"):
+        if tag == "br":
+            self._break_line()
+        elif tag in BLOCKS or tag == "textarea":
             self._show(tag)
         if self._stands_apart(tag):
             self.boxes[-1].words.append(" ")
+        given = dict(attrs)
+        if tag == "input" and not self.hidden and not _is_hidden(given) and (
+                given.get("type") or "").lower() not in NOT_SHOWN:
+            self.boxes[-1].words += [" ", given.get("value") or "", " "]
         if tag in NO_CONTENT:
             return
-        given = dict(attrs)
         hides = tag in INVISIBLE or any(self.count[x] and tag in INVISIBLE_IN[x] for x in INVISIBLE_IN)
         if tag == "select":
             self.options = _Options(given)
@@ -155,6 +165,12 @@ class _Page(HTMLParser):
         if not self.hidden:
             self.boxes[-1].end_line(tag in SPACED)
 
+    def _break_line(self) -> None:
+        """End the line; one without words leaves an empty line."""
+        if not self.hidden:
+            box = self.boxes[-1]
+            box.end_line(spaced=not "".join(box.words).strip())
+
     def _close(self, tags: set[str], within: set[str]) -> bool:
         """End the innermost open element of ``tags`` unless one of ``within`` holds it; tell if one was ended."""
         if not any(self.count[tag] for tag in tags):
@@ -222,7 +238,7 @@ class _Page(HTMLParser):
         if self.count["textarea"] and tag != "textarea":
             self.handle_data(f"</{tag}>")
         elif tag == "br":
-            self._show(tag)
+            self._break_line()
         elif tag not in NO_CONTENT:
             self._close({tag}, {"table"} if tag != "table" else set())
 
@@ -241,21 +257,16 @@ class _Page(HTMLParser):
                 self.boxes[-1].end_line()
                 self.boxes[-1].words.append(line)
         elif self.count["pre"]:
+            box = self.boxes[-1]
             first, *others = data.split("\n")
-            self.boxes[-1].words.append(first)
+            box.words.append(first)
             for line in others:
-                self._end_preformatted_line()
-                self.boxes[-1].words.append(line)
-            self._end_preformatted_line()
+                box.add(["".join(box.words).rstrip()])
+                box.words = [line]
+            box.as_written = True
         else:
             self.boxes[-1].words.append(data)
 
-    def _end_preformatted_line(self) -> None:
-        box = self.boxes[-1]
-        if box.words:
-            box.add(["".join(box.words).rstrip()])
-            box.words = []
-
     def text(self) -> str:
         while self.open:
             self._end()
@@ -263,11 +274,18 @@ class _Page(HTMLParser):
         return "\n".join(self.boxes[0].lines)
 
 
+def _wrapped(cell: list[str]) -> list[str]:
+    return [part for line in cell for part in (
+        textwrap.wrap(line, CELL_WIDTH, break_long_words=False, break_on_hyphens=False) if len(line) > CELL_WIDTH
+        else [line])]
+
+
 def _aligned(rows: list[list[list[str]]]) -> list[str]:
+    rows = [[*map(_wrapped, row[:-1]), *row[-1:]] for row in rows]
     widths: list[int] = []
     for row in rows:
         for i, cell in enumerate(row):
-            widths[i:i + 1] = [max([*widths[i:i + 1], *map(len, cell)], default=0)]
+            widths[i:i + 1] = [min(CELL_WIDTH, max([*widths[i:i + 1], *map(len, cell)], default=0))]
     return [line for row in rows for parts in zip_longest(*row, fillvalue="") if (line := "  ".join(
         part.ljust(width) for part, width in zip(parts, widths, strict=False)).rstrip())]
 
@@ -281,7 +299,7 @@ def visible_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
-    """Add the visible text of each whole page. An input column called as ``text`` is replaced."""
+    """Add the visible text of each whole page; empty for null. An input column called as ``text`` is replaced."""
     def extract(batch: pd.Series) -> pd.Series:
         return batch.map(visible_text).astype(object)
 

@@ -367,6 +367,22 @@ def test_formulas_drawings_and_fields_are_shown(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<pre>x = <b>1</b>;\n  <i>y</i>  = <b>2</b>\n\nz</pre>end", "x = 1;\n  y  = 2\n\nz\n\nend"),
+    ("a<br><br>b<br>c<br/> <br/>d", "a\n\nb\nc\n\nd"),
+    ("<form>Name <input value=Ann><input type=hidden value=no><input type=submit value=Send></form>", "Name Ann Send")])
+def test_inline_tags_breaks_and_buttons(html, text):
+    assert html_text.visible_text(html) == text
+
+
+def test_wide_cells_are_wrapped_and_whole():
+    words = [f"word{i}" for i in range(8000)]
+    rows = "".join(f"<tr><td>{i}<td>b<td>c" for i in range(300))
+    text = html_text.visible_text(f"<table><tr><td>{' '.join(words)}<td>{'x' * 5000}<td>{' '.join(words)}{rows}</table>")
+    assert sorted(text.split()) == sorted([*words, *words, "x" * 5000, *map(str, range(300)), *["b", "c"] * 300])
+    assert len(text) < 400_000 and " ".join(words) in text
+
+
 def test_cells_outside_tables_are_kept():
     assert html_text.visible_text("<ul><li><td>text</td></li><li>a<tr><td>b<td>c</ul>") == "- text\n- a\n  b  c"
 
