@@ -35,6 +35,12 @@ def basin_slug(name: str) -> str:
 
 BASIN_SLUGS = tuple(basin_slug(b) for b in BASINS)
 
+# Basins shown first, with what their gas comes with.
+FEATURED_BASINS = (
+    ("Marcellus", "pure_gas"), ("Haynesville", "pure_gas"), ("Permian", "associated"), ("Eagle Ford", "mixed"),
+    ("DJ-Niobrara", "oil_basin"), ("Bakken", "oil_basin"),
+)
+
 # EU storage countries that enter the weighted fill, in list order.
 EU_COUNTRIES = ("DE", "FR", "IT", "NL", "ES", "AT", "BE", "CZ", "HU", "PL")
 

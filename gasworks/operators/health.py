@@ -56,6 +56,35 @@ def digest_text(digest: DataFrame) -> DataFrame:
                              F.array_join(F.transform("_l", lambda x: x["line"]), "\n")).alias("digest")))
 
 
+def outages(log: DataFrame) -> DataFrame:
+    """Every unbroken sequence of failed runs of a source; any other status ends it.
+
+    Outages are numbered by a running count of their beginnings: within each
+    day of a source, plus the counts of its earlier days. So only one row per
+    day of a source is ordered over the whole log.
+    """
+    failed, run = F.col("status") == "failed", F.struct(*RUN_ORDER)
+    ordered = Window.partitionBy("source", "day").orderBy(*RUN_ORDER)
+    runs = (log.select("source", *RUN_ORDER, "error", failed.alias("failed"), F.to_date("timestamp_utc").alias("day"))
+            .withColumn("before", F.lag("failed").over(ordered)))
+    begins = (F.col("failed") & ~F.col("before")).cast("long")  # null for the first run of a day
+    earlier = Window.partitionBy("source").orderBy("day")
+    days = (runs.groupBy("source", "day").agg(F.sum(begins).alias("n"), F.min_by("failed", run).alias("first"),
+                                              F.max_by("failed", run).alias("last"))
+            .withColumn("day_before", F.coalesce(F.lag("last").over(earlier), F.lit(False)))
+            .withColumn("n", F.coalesce("n", F.lit(0)) + (F.col("first") & ~F.col("day_before")).cast("long"))
+            .withColumn("offset", F.sum("n").over(earlier) - F.col("n")).select("source", "day", "day_before", "offset"))
+    numbered = (runs.join(days, ["source", "day"]).withColumn("before", F.coalesce("before", "day_before"))
+                .withColumn("outage", F.col("offset") + F.sum(begins).over(ordered)))
+    first = F.min(F.when(F.col("failed"), F.struct(*RUN_ORDER, "error")))
+    ended = F.min(F.when(~F.col("failed"), F.col("timestamp_utc")))
+    found = numbered.filter("failed or before").groupBy("source", "outage").agg(
+        first.alias("first"), ended.alias("ended_at"), F.count_if("failed").alias("failed_runs"))
+    hours = (F.unix_micros("ended_at") - F.unix_micros("first.timestamp_utc")) / 3.6e9
+    return found.select("source", F.col("first.run_id").alias("first_run_id"), F.col("first.timestamp_utc").alias(
+        "started_at"), "ended_at", hours.alias("hours"), "failed_runs", F.col("first.error").alias("first_error"))
+
+
 def failing_after_each_record(log: DataFrame) -> DataFrame:
     """For every record, how many sources are failing right after it.
 

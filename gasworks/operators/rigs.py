@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasworks.functions.lookups import BASIN_SLUGS
+from gasworks.functions.lookups import BASIN_SLUGS, FEATURED_BASINS, basin_slug
 from gasworks.functions.text import signed_int
 from gasworks.operators.exports import stacked_shares
 from gasworks.operators.windows import lag_deltas, latest_per_series, latest_stats
@@ -48,6 +48,27 @@ def _splits_at(latest_totals: DataFrame, parts: DataFrame) -> DataFrame:
     return out.withColumn("gas", F.coalesce("gas", F.lit(0.0))).withColumn("oil", F.coalesce("oil", F.lit(0.0)))
 
 
+def featured_basins(current: DataFrame, trail: int = 12) -> DataFrame:
+    """The featured basins with their latest count, its change over four rows and their last ``trail`` counts.
+
+    A basin with fewer rows is compared with its first one; one without rows keeps its place, with nulls.
+    """
+    listed = current.sparkSession.createDataFrame(
+        [(i + 1, name, kind, BASIN_PREFIX + basin_slug(name)) for i, (name, kind) in enumerate(FEATURED_BASINS)],
+        "position int, basin string, kind string, series_id string")
+    newest = Window.partitionBy(*KEYS).orderBy(F.desc("period"))
+    last = (current.filter(F.col("series_id").isin([BASIN_PREFIX + basin_slug(name) for name, _ in FEATURED_BASINS]))
+            .withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= max(trail, 5))
+            .groupBy(*KEYS).agg(F.sort_array(F.collect_list(F.struct("period", "value")), asc=False).alias("_rows")))
+    value = F.get("_rows", F.lit(0))["value"]
+    change = value - F.get("_rows", F.least(F.size("_rows"), F.lit(5)) - 1)["value"]
+    return listed.join(F.broadcast(last), [*KEYS], "left").select(
+        "position", "basin", "kind", F.get("_rows", F.lit(0))["period"].alias("period"), value.alias("value"),
+        change.alias("change_4"), F.when(change > 1, "accel").when(change < -1, "decel").when(
+            change.isNotNull(), "flat").alias("trend"),
+        F.reverse(F.slice(F.col("_rows")["value"], 1, trail)).alias("trail"))
+
+
 def component_mix(current: DataFrame) -> DataFrame:
     """Per basin: gas share of its latest total and a gas, mixed or oil label."""
     parts = basin_parts(current)

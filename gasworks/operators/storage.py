@@ -141,10 +141,13 @@ def cover_envelope(cover: DataFrame, as_of: dt.date) -> DataFrame:
     return g.withColumn("median", sorted_quantile(F.col("_s"), F.col("count"), 0.5)).drop("_s")
 
 
-def classify_cover(cover: DataFrame, envelope: DataFrame) -> DataFrame:
-    """Grade the latest cover by its position in that week's historical range."""
+def cover_report(cover: DataFrame, envelope: DataFrame) -> DataFrame:
+    """The latest days of cover with that week's historical range, the place within it and a grade.
+
+    Without history for the week, the range and the place are null and the grade is normal.
+    """
     latest = _keep_latest(as_one_series(cover)).withColumn("iso_week", iso_week("period"))
-    joined = latest.join(envelope.select("iso_week", "min", "max"), ["iso_week"], "left")
+    joined = latest.join(envelope.select("iso_week", "min", "median", "max", "count"), ["iso_week"], "left")
     span = F.col("max") - F.col("min")
     position = F.when(F.col("min").isNull(), F.lit(None).cast("double")).when(span == 0, F.lit(0.5)).otherwise(
         (F.col("cover_days") - F.col("min")) / span)
@@ -152,4 +155,11 @@ def classify_cover(cover: DataFrame, envelope: DataFrame) -> DataFrame:
     for bound, label in COVER_STATUS_BOUNDS:
         status = status.when(F.col("position") < bound, F.lit(label))
     status = status.otherwise(F.lit("comfortable"))
-    return joined.withColumn("position", position).select("period", "cover_days", "position", status.alias("status"))
+    return joined.withColumn("position", position).select(
+        "period", "storage", "daily_use", "cover_days", "basis", "iso_week", F.col("min").alias("cover_min"),
+        F.col("median").alias("cover_median"), F.col("max").alias("cover_max"), "count", "position", status.alias("status"))
+
+
+def classify_cover(cover: DataFrame, envelope: DataFrame) -> DataFrame:
+    """Grade the latest cover by its position in that week's historical range."""
+    return cover_report(cover, envelope).select("period", "cover_days", "position", "status")

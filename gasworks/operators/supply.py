@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gasworks.operators.current import current_rows
 from gasworks.operators.windows import lag_deltas, latest_per_series
 
 PRODUCTION = "supply_fpd"
 CONSUMPTION = "supply_vc0"
+SUPPLEMENTAL, WITHDRAWALS, INJECTIONS = "supply_ovi", "supply_saw", "supply_sai"
+EXPORTS = "lng_export_total"
 
 
 def implied_flow(supply_current: DataFrame) -> DataFrame:
@@ -25,6 +28,29 @@ def implied_flow(supply_current: DataFrame) -> DataFrame:
                           .otherwise(F.lit("net withdrawal")))
 
 
+def implied_demand(supply: DataFrame, exports: DataFrame, region: str = "US48") -> DataFrame:
+    """Monthly demand in Bcf that production, storage flows and exports leave, beside the reported consumption.
+
+    Only months with all of production, withdrawals, injections and exports
+    give a row; supplemental fuels count as 0 where they are missing.
+    """
+    names = {"production": PRODUCTION, "supplemental": SUPPLEMENTAL, "withdrawals": WITHDRAWALS,
+             "injections": INJECTIONS, "reported": CONSUMPTION}
+    columns = ("series_id", "period", "ingested_at")
+    rows = supply.filter((F.col("region") == region) & F.col("series_id").isin(list(names.values()))).select(
+        *columns, (F.col("value") / 1000.0).alias("value")).union(
+        exports.filter(F.col("series_id") == EXPORTS).select(*columns, "value"))
+    months = current_rows(rows, ("series_id",)).groupBy("period").agg(*[
+        F.max(F.when(F.col("series_id") == series, F.col("value"))).alias(name)
+        for name, series in (names | {"exports": EXPORTS}).items()])
+    implied = (F.col("production") + F.col("supplemental") + F.col("withdrawals") - F.col("injections")
+               - F.col("exports"))
+    return (months.dropna(subset=["production", "withdrawals", "injections", "exports"])
+            .fillna(0.0, ["supplemental"]).withColumn("implied", implied)
+            .select("period", "production", "supplemental", "withdrawals", "injections", "exports", "implied", "reported",
+                    (F.col("implied") - F.col("reported")).alias("gap")))
+
+
 def balance_report(supply_current: DataFrame, region: str = "US48") -> DataFrame:
     """Latest production and consumption of one area, each at its own latest month."""
     rows = supply_current.filter(F.col("series_id").isin(PRODUCTION, CONSUMPTION) & (F.col("region") == region))

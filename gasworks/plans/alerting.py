@@ -98,6 +98,11 @@ def health_state(spark: SparkSession, folder: str) -> DataFrame:
     return health.health_state(read_table(spark, folder, "health_log")).select(*health.HEALTH_STATE_COLUMNS)
 
 
+def outage_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outage of every source: when it began and ended, its failed runs and first error."""
+    return health.outages(read_table(spark, folder, "health_log"))
+
+
 def failure_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Sources currently failing, with escaped errors."""
     return health.failure_digest(read_table(spark, folder, "health_log"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gasworks.functions.lookups import BASIN_SLUGS, DEFAULT_YOY_TOLERANCE_DAYS, YOY_TOLERANCE_DAYS
 from gasworks.operators import (
-    asof, eu, exports, history, quality, rigs, seasonal, series, storage, supply, validation, windows,
+    asof, eu, exports, history, market, quality, rigs, seasonal, series, storage, supply, validation, windows,
 )
 from gasworks.operators.current import current_rows
 from gasworks.operators.divergence import classify_regime as _classify_regime
@@ -205,6 +205,22 @@ def classify_cover(spark: SparkSession, folder: str) -> DataFrame:
     return storage.classify_cover(cover, storage.cover_envelope(cover, reference_date(spark, folder)))
 
 
+def storage_cover_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest days of cover with that week's historical range and grade."""
+    cover = _cover(spark, folder)
+    return storage.cover_report(cover, storage.cover_envelope(cover, reference_date(spark, folder)))
+
+
+def implied_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly demand implied by production, storage flows and exports, beside the reported consumption."""
+    return supply.implied_demand(gas_series(spark, folder, "eia_supply"), gas_series(spark, folder, "eia_lng_exports"))
+
+
+def weekly_market_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage, rigs, European fill, production, consumption and exports side by side for every week."""
+    return market.weekly_market(gas_series(spark, folder))
+
+
 def implied_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly implied storage flow per balancing area."""
     return supply.implied_flow(_dataset_current(spark, folder, "eia_supply"))
@@ -280,6 +296,11 @@ def _rigs(spark: SparkSession, folder: str) -> DataFrame:
     return _dataset_current(spark, folder, "baker_hughes_weekly", BY_ID)
 
 
+def featured_basins(spark: SparkSession, folder: str) -> DataFrame:
+    """The featured basins with their kind, latest count, momentum and trajectory."""
+    return rigs.featured_basins(_rigs(spark, folder))
+
+
 def component_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Gas share and mix label of every listed basin."""
     return rigs.component_mix(_rigs(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasworks.functions.lookups import BASINS, RIG_ROLLUPS, US_COUNTRY, basin_slug
@@ -63,6 +63,26 @@ def granular_rows(kept: DataFrame) -> DataFrame:
                        F.lit("baker_hughes").alias("source"), F.lit("rigs").alias("unit"))
 
 
+def rig_breakdown(kept: DataFrame, dimensions: tuple[str, ...] = ("country", "basin", "state_province", "trajectory"),
+                  year: int = 364) -> DataFrame:
+    """Rigs per date and group, from the first dimension (level 1) down to all of them, with the change in a year.
+
+    A null cell is a group of its own. A group without rows a year earlier
+    had 0 rigs then, or null if the sheet has no rows of that date at all.
+    """
+    below = F.bit_count(F.grouping_id())  # dimensions that a row sums over
+    sums = (kept.groupBy("period", *dimensions).agg(F.sum("count").cast("long").alias("rigs"))
+            .withColumn("day", F.unix_date("period")))
+    levels = sums.rollup("day", *dimensions).agg(
+        (len(dimensions) - below).cast("int").alias("level"), F.sum("rigs").alias("rigs")).filter("level > 0")
+    ago = Window.partitionBy("level", *dimensions).orderBy("day").rangeBetween(-year, -year)
+    dates = sums.select((F.col("day") + year).alias("day")).distinct().withColumn("known", F.lit(0))
+    return (levels.withColumn("then", F.sum("rigs").over(ago)).join(dates, "day", "left")
+            .withColumn("year_ago", F.when(F.col("known").isNotNull(), F.coalesce("then", "known")))
+            .select(F.date_from_unix_date("day").alias("period"), "level", *dimensions, "rigs", "year_ago",
+                    (F.col("rigs") - F.col("year_ago")).alias("change")))
+
+
 def _rollup_sum(country: str, column: str | None, value: str | None):
     cond = F.col("country") == country
     if column is not None:
