@@ -22,14 +22,18 @@ def content_gate(downloads: DataFrame, min_bytes: int = MIN_PAYLOAD_BYTES) -> Da
     Only valid payloads can become the stored one, and a payload equal to
     the stored one does not change it, so the stored hash is always the
     hash of the previous valid payload of the source: a ``lag`` over valid
-    payloads. Hashes are computed where the bytes are read; the shuffle
-    carries 64-character digests, not content.
+    payloads within each month, and for the first of a month the last one of
+    the months before. Hashes are computed where the bytes are read; the
+    shuffle carries 64-character digests, not content.
     """
     rows = downloads.select("download_id", "source", "fetched_at", F.length("content").cast("bigint").alias("n_bytes"),
                             F.sha2("content", 256).alias("sha256"))
-    rows = rows.withColumn("_valid", F.col("n_bytes") >= min_bytes)
-    w = Window.partitionBy("source", "_valid").orderBy("fetched_at", "download_id")
-    prev = F.lag("sha256").over(w)
+    rows = rows.withColumn("_valid", F.col("n_bytes") >= min_bytes).withColumn("_month", F.trunc("fetched_at", "month"))
+    keys = ("source", "_valid", "_month")
+    months = rows.groupBy(*keys).agg(F.max_by("sha256", F.struct("fetched_at", "download_id")).alias("_last"))
+    carried = months.select(*keys, F.lag("_last").over(Window.partitionBy("source", "_valid").orderBy("_month")).alias("_carried"))
+    rows = rows.join(carried, [*keys])
+    prev = F.coalesce(F.lag("sha256").over(Window.partitionBy(*keys).orderBy("fetched_at", "download_id")), "_carried")
     decision = (F.when(~F.col("_valid"), F.lit("rejected"))
                 .when(prev.isNotNull() & (prev == F.col("sha256")), F.lit("skipped"))
                 .otherwise(F.lit("accepted")))

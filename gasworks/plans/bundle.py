@@ -40,9 +40,9 @@ def content_hash(df: DataFrame) -> DataFrame:
 def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.datetime | None = None) -> DataFrame:
     """Write datasets and current health as a new bundle version, then its manifest.
 
-    Rows are range-partitioned by ``(dataset, period)`` and sorted within
-    partitions, so each dataset's files are in period order without a
-    single-task sort. The manifest is written last and names the version,
+    Rows are range-partitioned by dataset, period, series and region and
+    sorted within partitions, so each dataset's files are in period order
+    without a single-task sort, however many series share a period. The manifest is written last and names the version,
     so a reader following the newest manifest never sees a partial bundle.
     The content hash is summed per dataset in the summary aggregate, so it
     costs no extra pass. Returns the per-dataset summary.
@@ -53,7 +53,8 @@ def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.dat
     path = f"{root}/bundles/{version}"
     rows = gas.withColumn("period", F.date_format("period", "yyyy-MM-dd")).withColumn(
         "ingested_at", F.date_format("ingested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    (rows.repartitionByRange("dataset", "period").sortWithinPartitions("dataset", "period")
+    order = ("dataset", "period", "series_id", "region")
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.partitionBy("dataset").json(f"{path}/datasets"))
     current_status(log).write.json(f"{path}/health")
     summary = gas.groupBy("dataset").agg(F.count("*").alias("row_count"), F.min("period").alias("first_period"),

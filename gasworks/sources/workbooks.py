@@ -3,12 +3,13 @@
 A workbook cannot be split, so each payload is decoded inside one Spark
 task by ``mapInPandas``; the files spread over tasks. Decoding reads the
 zip container's sheet XML with the standard library (shared and inline
-strings, sparse cells, cached values). Every payload gives either its
+strings, sparse cells, cached values, dates by their format). Every payload gives either its
 rows or one error row, and all cleaning happens afterwards in Spark.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import sys
@@ -33,6 +34,8 @@ OUTPUT_SCHEMA = ("workbook_id bigint, row_num int, " + ", ".join(f"{c} string" f
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL = re.compile(r"^([A-Z]+)(\d+)$")
+DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}  # built-in number formats that show a date
+_NOT_FORMAT = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')  # literal text, padding, colours and conditions
 
 
 def _col_index(letters: str) -> int:
@@ -60,7 +63,32 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.iterfind("m:si", _NS)]
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """The cell styles that show a number as a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ElementTree.fromstring(zf.read("xl/styles.xml"))
+    dates = {str(i) for i in DATE_FORMATS} | {x.get("numFmtId") for x in root.iterfind("m:numFmts/m:numFmt", _NS) if re.search(
+        "[yd]", _NOT_FORMAT.sub("", x.get("formatCode", "")), re.IGNORECASE)}
+    return {str(i) for i, x in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)) if x.get("numFmtId") in dates}
+
+
+def _first_day(zf: zipfile.ZipFile) -> dt.datetime:
+    """The day that the workbook counts as 0."""
+    book = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    since_1904 = book is not None and book.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+
+
+def _date_text(serial: str, first: dt.datetime) -> str:
+    """A date cell's number as ``yyyy-MM-dd HH:mm:ss``; one that is no date stays as it is."""
+    try:
+        return f"{first + dt.timedelta(seconds=round(float(serial) * 86400)):%Y-%m-%d %H:%M:%S}"
+    except (ValueError, OverflowError):
+        return serial
+
+
+def _cell_text(cell, shared: list[str], dates: set[str], first: dt.datetime) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
@@ -69,7 +97,7 @@ def _cell_text(cell, shared: list[str]) -> str | None:
         return None
     if kind == "s":
         return shared[int(v.text)]
-    return v.text
+    return _date_text(v.text, first) if kind in (None, "n") and cell.get("s") in dates else v.text
 
 
 def decode_workbook(payload: bytes) -> tuple[list[tuple[int, dict[str, str | None]]], str | None]:
@@ -77,7 +105,7 @@ def decode_workbook(payload: bytes) -> tuple[list[tuple[int, dict[str, str | Non
     try:
         zf = zipfile.ZipFile(io.BytesIO(payload))
         path = _sheet_path(zf, SHEET_NAME)
-        shared = _shared_strings(zf)
+        shared, dates, first = _shared_strings(zf), _date_styles(zf), _first_day(zf)
         root = ElementTree.fromstring(zf.read(path))
     except (zipfile.BadZipFile, KeyError, ValueError, ElementTree.ParseError) as exc:
         return [], f"{type(exc).__name__}: {exc}"
@@ -89,7 +117,7 @@ def decode_workbook(payload: bytes) -> tuple[list[tuple[int, dict[str, str | Non
         for cell in row.iterfind("m:c", _NS):
             m = _CELL.match(cell.get("r", ""))
             if m:
-                cells[_col_index(m.group(1))] = _cell_text(cell, shared)
+                cells[_col_index(m.group(1))] = _cell_text(cell, shared, dates, first)
         if num == HEADER_ROW:
             width = max(cells) + 1 if cells else 0
             header = [cells.get(i) for i in range(width)]

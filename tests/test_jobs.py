@@ -17,6 +17,7 @@ from gasworks.plans import alerting, analytics, bundle, curation, landing
 from gasworks.plans.publish import publish_dataset, read_curated, read_dataset, read_health
 from gasworks.session import job_dir, new_output_dir
 from gasworks.sources import links, responses, workbooks
+from gasworks.sources.rigs import publish_day
 from gasworks.streaming.keyed import KeyedTable
 from gasworks.tables import SCHEMAS, gas_series
 from tests.compare import assert_same, duckdb_for, spark_result, sql_result
@@ -184,6 +185,27 @@ def test_read_workbooks_decodes_a_built_workbook(spark):
     assert out[(4, None)].error.startswith("BadZipFile")
 
 
+def test_date_cells_become_dates(spark, sf001):
+    header = list(workbooks.COLUMNS)
+    dated = _xlsx([(11, header), (12, ["CANADA", *[None] * 8, 4, 45324, 45324])])
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(dated)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).decode().replace('<c r="K12">', '<c r="K12" s="1">').replace('<c r="L12">', '<c r="L12" s="2">'))
+        new.writestr("xl/styles.xml", f'<styleSheet {ns}><numFmts><numFmt numFmtId="164" formatCode="dd\\-mm\\-yyyy"/><numFmt '
+                     'numFmtId="165" formatCode="[Red]0&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="164"/>'
+                     '<xf numFmtId="165"/></cellXfs></styleSheet>')
+    (_, row), = workbooks.decode_workbook(buf.getvalue())[0]
+    assert (row["publish_date"], row["rig_count"], row["month"]) == ("2024-02-02 00:00:00", "45324", "4")
+
+    # Archived files: dates come as cells of two formats and as text, some of it invalid.
+    archived = landing.read_workbooks(spark, sf001).filter("error is null").withColumn("day", publish_day())
+    days = archived.agg(F.count("*").alias("n"), F.count("day").alias("dated"), F.min("day").alias("first"),
+                        F.count_if(F.col("publish_date").rlike(r"^[0-9.]+$")).alias("numbers")).first()
+    assert days.n > 100 and days.dated > 0.8 * days.n and days.first.year == 2024 and days.numbers == 0
+
+
 def test_publish_keeps_previous_version_on_empty_output(spark):
     root = new_output_dir(spark, "publish-test")
     first = spark.createDataFrame([(1,)], "x int")
