@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gasworks.sources.feeds import eu_rows
 from gasworks.sources.responses import parse_bodies
-from gasworks.streaming.common import run_available
+from gasworks.streaming.common import run_available, write_batch
 
 EU_STREAM_SCHEMA = ("run_id bigint, series_id string, period date, value double, unit string, region string, "
                     "ingested_at timestamp")
@@ -22,6 +22,14 @@ def _previous_pending(spark: SparkSession, root: str, batch_id: int, schema) ->
     return spark.read.schema(schema).parquet(f"{root}/pending/b={batch_id - 1}")
 
 
+def _released(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The entities of runs whose rows earlier micro-batches have written."""
+    schema = "run_id bigint, request_key string, batch int"
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/released").filter(F.col("batch") < batch_id)
+
+
 def _final_groups(responses: DataFrame) -> DataFrame:
     """Per (run_id, request_key): ``final`` when every page 1..last_page is present or any page failed."""
     parsed = parse_bodies(responses)
@@ -36,26 +44,32 @@ def _final_groups(responses: DataFrame) -> DataFrame:
 
 
 def eu_storage_stream(responses: DataFrame, root: str) -> None:
-    """Curate EU pages per finished (run, entity) group as responses stream in.
+    """Curate EU pages per finished run as responses stream in.
 
-    Unfinished groups wait in a pending table written per batch (the cut of
-    lineage that makes the state durable); finished groups are curated and
-    appended under their run id. A retried batch rewrites the same
-    partitions, so nothing is lost or written twice.
+    A run's rows appear together, once each entity seen has all its pages or a
+    failed one. Until then its pages wait in a pending table written per batch
+    (the cut of lineage that makes the state durable). Later pages of an entity
+    that is done are dropped; an entity first seen later follows on its own. A
+    retried batch rewrites the same partitions, so nothing is lost or written
+    twice.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = batch.filter(F.col("feed") == "gie_agsi").select(*RESPONSE_COLUMNS)
         pool = _previous_pending(spark, root, batch_id, incoming.schema).select(*RESPONSE_COLUMNS).unionByName(incoming)
-        pool = pool.dropDuplicates(["response_id"]).persist()
-        status = _final_groups(pool)
-        done = pool.join(status.filter("final"), ["run_id", "request_key"], "left_semi")
+        known = _released(spark, root, batch_id).alias("known")
+        pool = pool.dropDuplicates(["response_id"]).join(known, (F.col("known.run_id") == pool["run_id"]) & F.col(
+            "known.request_key").eqNullSafe(pool["request_key"]), "left_anti").persist()
+        groups = _final_groups(pool)
+        runs = groups.groupBy("run_id").agg(F.bool_and("final").alias("final"))
+        done = pool.join(runs.filter("final"), "run_id", "left_semi")
         rows = eu_rows(done, run_time=None, require_all_pages=True).select(
             "run_id", "series_id", "period", "value", "unit", "region", "ingested_at")
         (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/curated"))
-        waiting = pool.join(status.filter(~F.col("final")), ["run_id", "request_key"], "left_semi")
+        waiting = pool.join(runs.filter("not final"), "run_id", "left_semi")
         waiting.write.mode("overwrite").parquet(f"{root}/pending/b={batch_id}")
+        write_batch(done.select("run_id", "request_key").distinct(), f"{root}/released", batch_id)
         pool.unpersist()
 
     run_available(responses.writeStream.foreachBatch(sink), f"{root}/_ck_eu")
