@@ -146,7 +146,7 @@ def cover_report(cover: DataFrame, envelope: DataFrame) -> DataFrame:
 
     Without history for the week, the range and the place are null and the grade is normal.
     """
-    latest = _keep_latest(as_one_series(cover)).withColumn("iso_week", iso_week("period"))
+    latest = cover.orderBy(F.desc("period")).limit(1).withColumn("iso_week", iso_week("period"))
     joined = latest.join(envelope.select("iso_week", "min", "median", "max", "count"), ["iso_week"], "left")
     span = F.col("max") - F.col("min")
     position = F.when(F.col("min").isNull(), F.lit(None).cast("double")).when(span == 0, F.lit(0.5)).otherwise(

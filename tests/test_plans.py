@@ -14,8 +14,8 @@ ANALYTICS = [name for name in dir(analytics) if callable(getattr(analytics, name
              and getattr(getattr(analytics, name), "__module__", "") == analytics.__name__
              and not name.startswith("_") and name not in ("reference_time", "reference_date")]
 # Jobs with windows over one derived series (the national storage total, the EU weighted fill,
-# days of cover, hourly failure totals): one row per period or hour of the calendar span.
-BOUNDED_GLOBAL_WINDOWS = {"health_watchdog", "storage_report", "classify_cover", "eu_report", "storage_divergence",
+# hourly failure totals): one row per period or hour of the calendar span.
+BOUNDED_GLOBAL_WINDOWS = {"health_watchdog", "storage_report", "eu_report", "storage_divergence",
                           "classify_regime", "storage_print_event"}
 
 
