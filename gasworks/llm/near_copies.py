@@ -12,6 +12,12 @@ are one region around it. A region is divided by single samples, on which
 near-copies mostly agree, and what is still large is cut into pieces. Each
 piece is compared in itself and with the text that the region is named by, so
 the work grows with the rows of a region and not with its pairs.
+
+Sampling and dividing can miss a link, so a second search completes the groups.
+Each text names its rarest shingles, just so many that all others together
+weigh too little for a link. Linked texts therefore name a shingle in common.
+Where texts of different groups do so, weights in a few bins tell which of them
+can be alike, and these are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasworks.llm import regions
@@ -33,6 +39,8 @@ BANDS, ROWS = 10, 3  # texts with a similarity of 0.8 miss each other in one of
 FEATURES = 1 << 18  # shingles are counted by hash, as in Spark's HashingTF
 PARTED_BY = 3  # samples that divide a large region, one after the other
 PIECE = 1000  # texts compared in one task, about
+BINS = 64
+SLOTS = 1 << 20  # of a table that tells most texts without open comparisons
 MIX = regions.MIX
 
 
@@ -81,6 +89,19 @@ def repeated(hashes: np.ndarray, times: np.ndarray) -> np.ndarray:
     return np.where(again > 0, _mix(each + again.astype(np.uint64) * MIX), each)
 
 
+def named(hashes: np.ndarray, times: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
+    """The rarest shingles of a text, so many that every text linked to it has one of them and names it too."""
+    order = np.argsort(-weights, kind="stable")
+    amounts = (times * weights)[order]
+    rest = amounts.sum() - np.cumsum(amounts)
+    return hashes[order[:np.count_nonzero(rest >= (least - 1e-6) * amounts.sum()) + 1]]
+
+
+def binned(hashes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The share of a text's weight that falls into each bin."""
+    return (np.bincount((hashes >> np.uint64(58)).astype(np.int64), amounts, BINS) / amounts.sum()).astype(np.float16)
+
+
 def _pieces(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """(leader, part, piece, node): which texts are compared with each other."""
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / PIECE).alias("parts"))
@@ -92,6 +113,61 @@ def _pieces(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return pieces.union(pieces.withColumn("node", F.col("leader"))).distinct()
 
 
+def _between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(leader, low, high, node, first): texts that name the same shingle as one of another group, in pairs of blocks.
+
+    Texts in the leader's group meet only those outside it, so a large group
+    with few others around it isn't compared with itself again.
+    """
+    same = Window.partitionBy("shingle")
+    members = nodes.select("node", F.explode("named").alias("shingle")).select(
+        "node", F.min("node").over(same).alias("leader"), F.max("node").over(same).alias("last")).filter(
+        "leader < last").select("leader", "node").distinct()
+    members = members.join(groups.select(F.col("a").alias("node"), F.col("b").alias("first")), "node", "left").withColumn(
+        "first", F.coalesce("first", "node"))
+    members = members.join(members.filter("node = leader").select("leader", F.col("first").alias("main")), "leader").withColumn(
+        "outside", F.col("first") != F.col("main"))
+    sizes = members.groupBy("leader").agg(
+        F.when(F.count("*") > PIECE, F.ceil(F.count_if(~F.col("outside")) / PIECE)).otherwise(0).cast("int").alias("inner"),
+        F.ceil(F.count_if("outside") / PIECE).cast("int").alias("outer")).filter("outer > 0")
+    outside, number = F.col("outside") | (F.col("inner") == 0), F.xxhash64("node")
+    blocks = members.join(sizes, "leader").withColumn("block", F.when(
+        outside, F.col("inner") + F.pmod(number, "outer")).otherwise(F.pmod(number, F.greatest("inner", F.lit(1)))).cast("int"))
+    met = blocks.withColumn("other", F.explode(F.sequence(
+        F.when(outside, 0).otherwise(F.col("inner")), F.col("inner") + F.col("outer") - 1)))
+    return met.select("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "first")
+
+
+def _maybe_linked(least: float):
+    """Whoever may be linked to a text of another group, judging by weights in bins."""
+    reach = (1 - least) / (1 + least) + 1e-3  # with room for rounded shares
+
+    def work(region: list) -> Iterator[tuple]:
+        total = np.array([row.total for row in region])
+        bins = np.stack([np.frombuffer(row.bins, np.float16) for row in region]) * total[:, None]
+        group = np.unique([row.first.hex() for row in region], return_inverse=True)[1]
+        for i, row in enumerate(region):
+            near = np.flatnonzero((group != group[i]) & (np.abs(total - total[i]) <= reach * (total + total[i])))
+            if (np.abs(bins[near] - bins[i]).sum(1) <= reach * (total[near] + total[i])).any():
+                yield row.leader, row.low, row.high, row.node
+
+    return work
+
+
+def _holding(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of the given nodes and few others, found without moving any text."""
+    def slot(node: bytes) -> int:
+        return int.from_bytes(node[:4]) % SLOTS
+
+    taken = texts.sparkSession.sparkContext.broadcast(regions.feature_counts(
+        nodes.select(F.col("node").alias("text")), lambda node: np.array([slot(node)]), SLOTS)[:-1] > 0)  # 1 MB
+
+    def is_taken(values: pd.Series) -> pd.Series:
+        return pd.Series([bool(taken.value[slot(node)]) for node in values], dtype=bool)
+
+    return texts.filter(F.pandas_udf(is_taken, "boolean")(digest(F.col("text"))))
+
+
 def linked_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
     """(node, first) for each text that has near-copies: the least text of its group; both are digests."""
     rare = texts.sparkSession.sparkContext.broadcast(rarity(texts.select("text")))  # 1 MB
@@ -101,7 +177,7 @@ def linked_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
         return hashes, times, rare.value[_features(hashes)].astype(float)
 
     def sign(values: pd.Series) -> pd.DataFrame:
-        keys, single = [], []
+        keys, single, rarest, bins, totals = [], [], [], [], []
         for value in values:
             hashes, times, weights = weigh(value)
             rows = samples(hashes, times * weights).reshape(BANDS, ROWS)
@@ -110,7 +186,10 @@ def linked_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
                 mixed = _mix(mixed) + rows[:, i]
             keys.append(mixed.view(np.int64) if len(hashes) else [])
             single.append(rows[:PARTED_BY, 0].copy().view(np.int64))
-        return pd.DataFrame({"keys": keys, "samples": single})
+            rarest.append(named(hashes, times, weights, least).view(np.int64) if len(hashes) else [])
+            bins.append(binned(hashes, times * weights).tobytes() if len(hashes) else b"")
+            totals.append(float((times * weights).sum()))
+        return pd.DataFrame({"keys": keys, "samples": single, "named": rarest, "bins": bins, "total": totals})
 
     def compare(region: list) -> Iterator[tuple]:
         region.sort(key=lambda row: row.node)
@@ -122,12 +201,18 @@ def linked_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
                 yield row.node, region[first].node
 
     nodes = written(texts.select(digest(F.col("text")).alias("node"), F.pandas_udf(
-        sign, "keys array<long>, samples array<long>")("text").alias("signed")).groupBy("node").agg(
+        sign, "keys array<long>, samples array<long>, named array<long>, bins binary, total double")("text").alias("signed")).groupBy("node").agg(
         F.first("signed").alias("signed")).select("node", "signed.*"), "signed")
     members = written(regions.leaders(nodes.select("node", F.posexplode("keys").alias("band", "key")), "band", "key"), "regions")
     links = each_region(_pieces(members, nodes).join(texts_of(texts, members), "node"), ["leader", "part", "piece"], compare,
                         "a binary, b binary")
-    return components(links).select(F.col("a").alias("node"), F.col("b").alias("first"))
+    groups = components(links)
+
+    met = ["leader", "low", "high"]
+    maybe = written(each_region(_between_groups(nodes, groups).join(nodes.select("node", "bins", "total"), "node"), met,
+                                _maybe_linked(least), "leader binary, low int, high int, node binary"), "candidates")
+    missed = each_region(maybe.join(texts_of(_holding(texts, maybe), maybe), "node"), met, compare, "a binary, b binary")
+    return components(groups.union(missed)).select(F.col("a").alias("node"), F.col("b").alias("first"))
 
 
 def _grouped(documents: DataFrame, least: float, key: str, text: str) -> tuple[DataFrame, DataFrame]:
