@@ -49,19 +49,30 @@ def test_nine_of_ten_links_are_found_and_no_others(spark, monkeypatch, piece):
     assert all(label[i] == label[g] for i, g in group.items())
 
 
-def test_no_link_is_missed(spark):
-    """Each text has one near-copy, barely alike enough; sampling alone misses some of them."""
+def barely_linked_pairs(spark):
+    """Texts of which each second one holds the one before, and the even ids of those that are alike enough."""
     rng = random.Random(8)
     pairs = [[f"w{rng.randrange(10**7)}" for _ in range(73)] for _ in range(6000)]
     texts = [" ".join(words[:60 + 13 * j]) for words in pairs for j in range(2)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    group = {r["doc_id"]: r["group"] for r in near_copies.group_near_copies(frame).collect()}
     rare = near_copies.rarity(frame.select("text"))
     weights = [rare[near_copies.shingles(text)[0] % np.uint64(near_copies.FEATURES)].sum() for text in texts]
-    linked = [i for i in range(0, len(texts), 2) if weights[i] >= 0.8001 * weights[i + 1]]  # the second holds the first
+    return frame, [i for i in range(0, len(texts), 2) if weights[i] >= 0.8001 * weights[i + 1]]
+
+
+def test_no_link_is_missed(spark):
+    """Each text has one near-copy, barely alike enough; sampling alone misses some of them."""
+    frame, linked = barely_linked_pairs(spark)
+    group = {r["doc_id"]: r["group"] for r in near_copies.group_near_copies(frame).collect()}
     assert len(linked) > 5900 and [i for i in linked if group[i] != group[i + 1]] == []
 
 
+def test_only_one_of_each_linked_pair_is_kept(spark):
+    frame, linked = barely_linked_pairs(spark)
+    kept = {r["doc_id"] for r in near_copies.keep_one(frame).select("doc_id").collect()}
+    assert len(linked) > 5900 and [i for i in linked if i not in kept or i + 1 in kept] == []
+
+
 def test_the_second_search_is_complete_in_large_families(spark, monkeypatch):
     """Each text is alike only with its neighbours in a row of texts; the first search is left without any rows."""
     pieces = near_copies._pieces
