@@ -22,12 +22,12 @@ can be alike, and these are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasworks.llm import regions
@@ -154,18 +154,23 @@ def _maybe_linked(least: float):
     return work
 
 
-def _holding(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The texts of the given nodes and few others, found without moving any text."""
+def _maybe_among(nodes: DataFrame) -> Callable[[Column], Column]:
+    """A test for texts that are among the given nodes; few others pass it, and no text is moved for it."""
     def slot(node: bytes) -> int:
         return int.from_bytes(node[:4]) % SLOTS
 
-    taken = texts.sparkSession.sparkContext.broadcast(regions.feature_counts(
+    taken = nodes.sparkSession.sparkContext.broadcast(regions.feature_counts(
         nodes.select(F.col("node").alias("text")), lambda node: np.array([slot(node)]), SLOTS)[:-1] > 0)  # 1 MB
 
     def is_taken(values: pd.Series) -> pd.Series:
         return pd.Series([bool(taken.value[slot(node)]) for node in values], dtype=bool)
 
-    return texts.filter(F.pandas_udf(is_taken, "boolean")(digest(F.col("text"))))
+    return lambda text: F.pandas_udf(is_taken, "boolean")(digest(text))
+
+
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) of the given nodes, each once; hardly any other text is shuffled."""
+    return texts_of(texts.filter(_maybe_among(nodes)(F.col("text"))), nodes)
 
 
 def linked_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
@@ -204,22 +209,23 @@ def linked_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
         sign, "keys array<long>, samples array<long>, named array<long>, bins binary, total double")("text").alias("signed")).groupBy("node").agg(
         F.first("signed").alias("signed")).select("node", "signed.*"), "signed")
     members = written(regions.leaders(nodes.select("node", F.posexplode("keys").alias("band", "key")), "band", "key"), "regions")
-    links = each_region(_pieces(members, nodes).join(texts_of(texts, members), "node"), ["leader", "part", "piece"], compare,
+    links = each_region(_pieces(members, nodes).join(_texts_of(texts, members), "node"), ["leader", "part", "piece"], compare,
                         "a binary, b binary")
     groups = components(links)
 
     met = ["leader", "low", "high"]
     maybe = written(each_region(_between_groups(nodes, groups).join(nodes.select("node", "bins", "total"), "node"), met,
                                 _maybe_linked(least), "leader binary, low int, high int, node binary"), "candidates")
-    missed = each_region(maybe.join(texts_of(_holding(texts, maybe), maybe), "node"), met, compare, "a binary, b binary")
+    missed = each_region(maybe.join(_texts_of(texts, maybe), "node"), met, compare, "a binary, b binary")
     return components(groups.union(missed)).select(F.col("a").alias("node"), F.col("b").alias("first"))
 
 
 def _grouped(documents: DataFrame, least: float, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """Each document's (id, node), and each text's (node, first, id): its group and least id."""
+    """Each document's (id, node), and each text's (node, first, id, copies): its group, least id and number of documents."""
     texts = documents.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = texts.select("id", digest(F.col("text")).alias("node"))
-    nodes = rows.groupBy("node").agg(F.min("id").alias("id")).join(linked_texts(texts.select("text"), least), "node", "left")
+    nodes = rows.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")).join(
+        linked_texts(texts.select("text"), least), "node", "left")
     return rows, nodes.withColumn("first", F.coalesce("first", "node"))
 
 
@@ -240,8 +246,13 @@ def group_near_copies(documents: DataFrame, least: float = 0.8, key: str = "doc_
 def keep_one(documents: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near-copies, whole: that with the least key; one without a key if none has any."""
     _, nodes = _grouped(documents, least, key, text)
-    kept = nodes.groupBy("first").agg(F.min(F.struct(F.isnull("id").alias("missing"), "id", "node")).alias("kept")).select(
-        F.col("kept.id").alias("_kept_id"), F.col("kept.node").alias("_node"))
-    keyed = documents.withColumn("_node", digest(F.coalesce(F.col(text), F.lit(""))))
-    return keyed.join(kept, (keyed["_node"] == kept["_node"]) & keyed[key].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates(
-        ["_node"]).drop("_node")
+    nodes = written(nodes, "groups")
+    groups = nodes.groupBy("first").agg(
+        F.min(F.struct(F.isnull("id").alias("missing"), "id", "node")).alias("kept"), F.sum("copies").alias("size"))
+    kept = groups.select(F.col("kept.id").alias("_kept_id"), F.col("kept.node").alias("_node"))
+    # A document without copies stays where it is; only the others are shuffled to choose among them.
+    whole = F.coalesce(F.col(text), F.lit(""))
+    has_copies = _maybe_among(nodes.join(groups.filter("size > 1"), "first", "left_semi"))(whole)
+    keyed = documents.filter(has_copies).withColumn("_node", digest(whole))
+    chosen = keyed.join(kept, (keyed["_node"] == kept["_node"]) & keyed[key].eqNullSafe(kept["_kept_id"]), "left_semi")
+    return documents.filter(~has_copies).union(chosen.dropDuplicates(["_node"]).drop("_node"))

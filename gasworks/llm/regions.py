@@ -24,6 +24,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 PARTS = 1024  # of a table of counts, each added up in one place
 WIDE = 4096  # columns of a table of sets that are multiplied at once
 LEAF, PIVOTS = 256, 12  # sets compared directly; pivots of a larger part
+ROUNDED = 1e-4  # how far a similarity of weighted sets may be off in single precision
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -124,23 +125,24 @@ class Sets:
         shared = times > 1
         keep = shared[place]
         self.rows, self.columns = rows[keep], (np.cumsum(shared) - 1)[place[keep]]
-        self.values, self.width = np.sqrt(values[keep]).astype(np.float32), int(shared.sum())
+        self.values, self.width = np.sqrt(values[keep]), int(shared.sum())
+        self.rounded = 0 if weights is None else ROUNDED  # counts are exact
 
-    def _table(self, chosen: np.ndarray, start: int) -> np.ndarray:
+    def _table(self, chosen: np.ndarray, start: int, kind: type) -> np.ndarray:
         place = np.full(len(self.totals), -1)
         place[chosen] = np.arange(len(chosen))
         row, column = place[self.rows], self.columns - start
         keep = (row >= 0) & (column >= 0) & (column < WIDE)
-        table = np.zeros((len(chosen), min(WIDE, self.width - start)), np.float32)
+        table = np.zeros((len(chosen), min(WIDE, self.width - start)), kind)
         table[row[keep], column[keep]] = self.values[keep]
         return table
 
-    def similarity(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def similarity(self, x: np.ndarray, y: np.ndarray, kind: type = np.float32) -> np.ndarray:
         """Jaccard similarity of each set in ``x`` with each in ``y``, given by their numbers."""
         shared = np.zeros((len(x), len(y)))
         for start in range(0, self.width, WIDE):
-            left = self._table(x, start)
-            shared += left @ (left if x is y else self._table(y, start)).T
+            left = self._table(x, start, kind)
+            shared += left @ (left if x is y else self._table(y, start, kind)).T
         return shared / np.maximum(self.totals[x][:, None] + self.totals[y][None] - shared, 1e-300)
 
     def links(self, least: float, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -156,12 +158,17 @@ class Sets:
         among = np.arange(len(self.totals)) if among is None else among
         if len(among) > LEAF:
             away = 1 - self.similarity(among, among[np.linspace(0, len(among) - 1, PIVOTS).astype(int)])
-            inside = away <= away.min(1, keepdims=True) + 2 * (1 - least) + 1e-6
+            inside = away <= away.min(1, keepdims=True) + 2 * (1 - least) + 2 * self.rounded + 1e-6
             if inside.sum(0).max() < 0.7 * len(among):
                 parts = [self.links(least, among[inside[:, i]]) for i in range(PIVOTS)]
                 pairs = np.unique(np.concatenate([x * len(self.totals) + y for x, y in parts]))
                 return pairs // len(self.totals), pairs % len(self.totals)
-        x, y = np.nonzero(np.triu(self.similarity(among, among) >= least - 1e-9, 1))
+        similar = self.similarity(among, among)
+        close = np.flatnonzero((np.abs(similar - least) < self.rounded).any(1))
+        if len(close):  # to the threshold, so that rounding would decide
+            exact = among[close]
+            similar[np.ix_(close, close)] = self.similarity(exact, exact, np.float64)
+        x, y = np.nonzero(np.triu(similar >= least - 1e-9, 1))
         return among[x], among[y]
 
 

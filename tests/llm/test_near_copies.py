@@ -83,3 +83,10 @@ def test_the_second_search_is_complete_in_large_families(spark, monkeypatch):
     rows = [(i, " ".join(words[5 * i:5 * i + 100])) for i in range(200)]
     found = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(found) == 200 and {r["group"] for r in found} == {0}
+
+
+def test_texts_exactly_at_the_threshold_are_linked(spark):
+    """A word repeated makes one shingle that occurs 4k and 5k times, so each pair has a similarity of exactly 0.8."""
+    texts = [" ".join([f"w{k}"] * (times * k + 4)) for k in range(1, 38) for times in (4, 5)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in near_copies.keep_one(frame).collect()} == set(range(0, len(texts), 2))
