@@ -27,7 +27,11 @@ def _match(both: DataFrame, keys: Sequence[str], probe_cols: Sequence[str], befo
     both = (both.withColumn("_before", F.last("_obs", ignorenulls=True).over(fwd))
             .withColumn("_after", F.last("_obs", ignorenulls=True).over(bwd))
             .filter(F.col("_kind") == 1))
-    out = both.select(*keys, "_t", "_before", "_after", *[F.col(f"_probe.{c}").alias(c) for c in probe_cols])
+    return _closer(both.select(*keys, "_t", "_before", "_after", *[F.col(f"_probe.{c}").alias(c) for c in probe_cols]), before_col)
+
+
+def _closer(out: DataFrame, before_col: str | None) -> DataFrame:
+    """Choose between the observations before and after ``_t``; ties go to the earlier one."""
     after_ok = F.col("_after").isNotNull()
     before_ok = F.col("_before").isNotNull()
     if before_col is not None:
@@ -114,8 +118,23 @@ def year_over_year(rows: DataFrame, tolerance_days: int | Column | None,
     1 March); the match counts only when strictly closer than the tolerance
     (``None`` means unlimited). Adds ``ya_period``, ``ya_value``,
     ``yoy_change`` and ``yoy_pct`` (null on a zero base).
+
+    A year before is 365 or 366 days before, so two range frames find the last
+    row up to the target, and the row after that one is the first beyond it.
+    All windows share one sort of the rows.
     """
-    out = nearest_to_shifted(rows, year_ago("period"), keys, before_own=True)
+    w = Window.partitionBy(*keys).orderBy("period")
+    own = _observation(F.col("period"), F.col("value"))
+    seen = rows.select(*keys, "period", "value", F.struct(own.alias("o"), F.lead(own).over(w).alias("next")).alias("_seen"),
+                       F.first(own).over(w).alias("_first"))
+    series = ", ".join(f"`{key}`" for key in keys)
+    short, long = [F.expr(f"last(_seen) over (partition by {series} order by period range between unbounded preceding "
+                          f"and {days} preceding)") for days in (365, 366)]
+    seen = seen.select("*", year_ago("period").alias("_t"), short.alias("_short"), long.alias("_long")).withColumn(
+        "_last", F.when(F.datediff("period", "_t") == 366, F.col("_long")).otherwise(F.col("_short")))
+    out = _closer(seen.select(
+        *keys, "_t", F.col("_last.o").alias("_before"),
+        F.when(F.col("_last").isNull(), F.col("_first")).otherwise(F.col("_last.next")).alias("_after"), "period", "value"), "period")
     if tolerance_days is None:
         ok = F.col("match_period").isNotNull()
     else:
