@@ -93,19 +93,14 @@ def nearest_observation(rows: DataFrame, probes: Sequence[dt.date],
                         keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """For each series and probe date, the observation closest in time.
 
-    Each series' first row also emits the probe rows (``explode``), so the
-    input is evaluated once and every window shares the series partitioning.
+    One aggregate per series finds the last observation up to each probe and
+    the first from it on, so no row is sorted or copied for the probes.
     """
-    obs_type = "struct<p:date,v:double>"
-    first = F.row_number().over(Window.partitionBy(*keys).orderBy("period")) == 1
-    observation = F.struct(F.col("period").alias("_t"), F.lit(0).alias("_kind"),
-                           _observation(F.col("period"), F.col("value")).alias("_obs"),
-                           F.lit(None).cast("struct<probe:date>").alias("_probe"))
-    probe_rows = F.array(*[F.struct(F.lit(d).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(obs_type).alias("_obs"),
-                                    F.struct(F.lit(d).alias("probe")).alias("_probe")) for d in probes])
-    items = F.when(F.col("_first"), F.concat(F.array(observation), probe_rows)).otherwise(F.array(observation))
-    both = rows.withColumn("_first", first).select(*keys, F.explode(items).alias("_e")).select(*keys, "_e.*")
-    out = _match(both, keys, ["probe"], None)
+    own, period = _observation(F.col("period"), F.col("value")), F.col("period")
+    found = rows.groupBy(*keys).agg(F.array(*[F.struct(
+        F.lit(d).alias("probe"), F.max(F.when(period.isNull() | (period <= F.lit(d)), own)).alias("_before"),
+        F.min(F.when(period >= F.lit(d), own)).alias("_after")) for d in probes]).alias("_probes"))
+    out = _closer(found.select(*keys, F.inline("_probes")).withColumn("_t", F.col("probe")), None)
     return out.select(*keys, "probe", F.col("match_period").alias("period"),
                       F.col("match_value").alias("value"), F.col("distance_days").cast("int"))
 

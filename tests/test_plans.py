@@ -63,7 +63,7 @@ def test_dataset_filter_and_period_bounds_reach_the_scan(spark, sf0001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(dataset,gie_agsi\)", plan)
 
 
-@pytest.mark.parametrize("name", ["year_over_year"])
+@pytest.mark.parametrize("name", ["year_over_year", "nearest_observation"])
 def test_series_are_sorted_once_and_not_held_in_hash_tables(spark, sf0001, name):
     """A task's memory is one sort of its rows."""
     plan = job(name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
