@@ -79,11 +79,13 @@ def same_week_average(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int
     """Latest row per series with the mean of up to ``n`` earlier same-week rows.
 
     Both windows are partitioned by the series keys first, so one shuffle on
-    the keys serves the ISO-week window too.
+    the keys serves the ISO-week window too. That one sees only the rows of the
+    latest row's week.
     """
     latest = F.max("period").over(Window.partitionBy(*keys))
     w = Window.partitionBy(*keys, "iso_week").orderBy("period").rowsBetween(-n, -1)
     out = (rows.withColumn("_latest", latest).withColumn("iso_week", iso_week("period"))
+           .filter(F.col("iso_week") == iso_week("_latest"))
            .withColumn("same_week_n", F.count("value").over(w).cast("int"))
            .withColumn("_avg", F.avg("value").over(w))
            .filter(F.col("period") == F.col("_latest")))

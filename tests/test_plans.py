@@ -63,9 +63,9 @@ def test_dataset_filter_and_period_bounds_reach_the_scan(spark, sf0001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(dataset,gie_agsi\)", plan)
 
 
-@pytest.mark.parametrize("name", ["year_over_year", "nearest_observation"])
+@pytest.mark.parametrize("name", ["year_over_year", "nearest_observation", "same_week_average"])
 def test_series_are_sorted_once_and_not_held_in_hash_tables(spark, sf0001, name):
-    """A task's memory is one sort of its rows."""
+    """A task's memory is one sort of its rows; the week's few rows of same_week_average are sorted again."""
     plan = job(name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert len(re.findall(r"\bSort \[", plan)) == (2 if name == "same_week_average" else 1)
     assert len(re.findall(r"\bHashAggregate\(", plan)) == 2
