@@ -1,10 +1,10 @@
 """Nearest-observation (as-of) matching without a range join.
 
-Probes and observations of a series are unioned and ordered by date; a
-running ``last(ignorenulls)`` in each direction gives the nearest
-observation at or before and at or after every probe. Both windows share
-the series partitioning, so the plan has one shuffle and two sorts, and no
-per-series cross product.
+Where each row brings its own probe date, probes and observations of a series
+are unioned and ordered by date; a running ``last(ignorenulls)`` in each
+direction gives the nearest observation at or before and at or after every
+probe. Both windows share the series partitioning, so the plan has one shuffle
+and two sorts, and no per-series cross product.
 """
 
 from __future__ import annotations

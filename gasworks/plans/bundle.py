@@ -44,6 +44,7 @@ def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.dat
     sorted within partitions, so each dataset's files are in period order
     without a single-task sort, however many series share a period. The manifest is written last and names the version,
     so a reader following the newest manifest never sees a partial bundle.
+    The datasets' files are compressed, as JSON repeats every column's name in every row.
     The content hash is summed per dataset in the summary aggregate, so it
     costs no extra pass. Returns the per-dataset summary.
     """
@@ -55,7 +56,7 @@ def write_bundle(gas: DataFrame, log: DataFrame, root: str, generated_at: dt.dat
         "ingested_at", F.date_format("ingested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     order = ("dataset", "period", "series_id", "region")
     (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.partitionBy("dataset").json(f"{path}/datasets"))
+     .write.partitionBy("dataset").json(f"{path}/datasets", compression="gzip"))
     current_status(log).write.json(f"{path}/health")
     summary = gas.groupBy("dataset").agg(F.count("*").alias("row_count"), F.min("period").alias("first_period"),
                                          F.max("period").alias("latest_period"), F.sum(row_hash(gas.columns)).alias("_h"))

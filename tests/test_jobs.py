@@ -239,6 +239,13 @@ def test_bundle_hash_ignores_row_order_and_rows_round_trip(spark, sf001):
     assert manifest["hash"] == h1 and manifest["bundle_url"].startswith("bundles/")
 
 
+def test_bundle_files_are_compressed(spark, sf001):
+    root = new_output_dir(spark, "bundle-test")
+    bundle.write_bundle(gas_series(spark, sf001).limit(100), spark.read.parquet(f"{sf001}/health_log.parquet"), root)
+    files = spark.read.json(f"{root}/bundles/*/datasets").inputFiles()
+    assert files and all(name.endswith(".json.gz") for name in files)
+
+
 def test_land_rig_workbooks_matches_content_gate(spark, sf001):
     landed = {r.download_id: r for r in landing.land_rig_workbooks(spark, sf001).collect()}
     gated = {r.download_id: r.decision for r in landing.content_gate(spark, sf001).collect()}
