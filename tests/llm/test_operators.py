@@ -181,6 +181,12 @@ def test_shared_passages_equal_brute_force(spark, monkeypatch, bucket):
     assert sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in found) == sorted(expected)
 
 
+def test_windows_are_compared_by_digests_of_one_size():
+    text = ("long" * 500 + "  er\u00a0words \t").encode() * 6
+    one, two = passages.window_digests(text, np.array([0, 4]), np.array([3, 1]), 4)
+    assert len(one) == 3 * passages.DIGEST and two == one[:passages.DIGEST] != one[passages.DIGEST:2 * passages.DIGEST]
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(4)
     for size in (0, 3, 5, 6, 40, 400):
