@@ -39,7 +39,7 @@ BANDS, ROWS = 10, 3  # texts with a similarity of 0.8 miss each other in one of
 FEATURES = 1 << 18  # shingles are counted by hash, as in Spark's HashingTF
 PARTED_BY = 3  # samples that divide a large region, one after the other
 PIECE = 1000  # texts compared in one task, about
-BINS = 64
+BINS, MOST_BINS, FILLED = 64, 2048, 8  # of a short text, of a long one, and shingles in a bin at which bins are doubled
 SLOTS = 1 << 20  # of a table that tells most texts without open comparisons
 MIX = regions.MIX
 
@@ -98,8 +98,14 @@ def named(hashes: np.ndarray, times: np.ndarray, weights: np.ndarray, least: flo
 
 
 def binned(hashes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """The share of a text's weight that falls into each bin."""
-    return (np.bincount((hashes >> np.uint64(58)).astype(np.int64), amounts, BINS) / amounts.sum()).astype(np.float16)
+    """The share of a text's weight that falls into each bin.
+
+    Long texts have more bins, a power of two: with many shingles in each, all long texts would look alike.
+    """
+    bits = BINS.bit_length() - 1
+    while FILLED << bits < len(hashes) and 1 << bits < MOST_BINS:
+        bits += 1
+    return (np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), amounts, 1 << bits) / amounts.sum()).astype(np.float16)
 
 
 def _pieces(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -144,12 +150,22 @@ def _maybe_linked(least: float):
 
     def work(region: list) -> Iterator[tuple]:
         total = np.array([row.total for row in region])
-        bins = np.stack([np.frombuffer(row.bins, np.float16) for row in region]) * total[:, None]
+        shares = [np.frombuffer(row.bins, np.float16) for row in region]
+        width = np.fromiter(map(len, shares), np.int64, len(region))
         group = np.unique([row.first.hex() for row in region], return_inverse=True)[1]
-        for i, row in enumerate(region):
-            near = np.flatnonzero((group != group[i]) & (np.abs(total - total[i]) <= reach * (total + total[i])))
-            if (np.abs(bins[near] - bins[i]).sum(1) <= reach * (total[near] + total[i])).any():
-                yield row.leader, row.low, row.high, row.node
+        found = np.zeros(len(region), bool)
+        for bins in np.unique(width):
+            # Whoever has as many bins meets all that have as many or more, which are added up to as many.
+            wide = np.flatnonzero(width >= bins)
+            table = np.stack([shares[i].astype(np.float32).reshape(bins, -1).sum(1) for i in wide]) * total[wide, None]
+            for i in np.flatnonzero(width[wide] == bins):
+                own = total[wide[i]]
+                near = np.flatnonzero((group[wide] != group[wide[i]]) & (np.abs(total[wide] - own) <= reach * (total[wide] + own)))
+                alike = near[np.abs(table[near] - table[i]).sum(1) <= reach * (total[wide[near]] + own)]
+                found[wide[alike]] = True
+                found[wide[i]] |= len(alike) > 0
+        for i in np.flatnonzero(found):
+            yield region[i].leader, region[i].low, region[i].high, region[i].node
 
     return work
 

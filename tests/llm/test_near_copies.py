@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from gasworks.llm import near_copies
 
@@ -90,3 +91,14 @@ def test_texts_exactly_at_the_threshold_are_linked(spark):
     texts = [" ".join([f"w{k}"] * (times * k + 4)) for k in range(1, 38) for times in (4, 5)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r["doc_id"] for r in near_copies.keep_one(frame).collect()} == set(range(0, len(texts), 2))
+
+
+def test_long_texts_that_differ_are_not_compared():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 2**64, 4000, np.uint64) for _ in range(20)]
+    texts.append(np.append(texts[0], rng.integers(0, 2**64, 200, np.uint64)))  # longer, with more bins
+    shares = [near_copies.binned(x, np.ones(len(x))) for x in texts]
+    assert len(shares[0]) < len(shares[-1])
+    region = [Row(leader=b"", low=0, high=0, node=i, first=bytes([i]), total=float(len(x)), bins=bins.tobytes())
+              for i, (x, bins) in enumerate(zip(texts, shares, strict=True))]
+    assert [node for *_, node in near_copies._maybe_linked(0.8)(region)] == [0, 20]
