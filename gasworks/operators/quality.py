@@ -97,12 +97,14 @@ def curated_revisions(gas: DataFrame) -> DataFrame:
 
     An observation is a ``(series_id, region, period)`` of a dataset; its
     value in a run is the largest the run wrote. A run revises it when an
-    earlier run wrote another value. Runs per observation are few, so the
-    window over an observation's runs stays small; copies are combined
-    map-side first.
+    earlier run wrote another value. Nearly every row is an observation of its
+    own, so rows are shuffled and sorted once, which spills, where a hash table
+    of all observations in a task would have to fit into memory.
     """
     keys = ("dataset", "series_id", "region", "period")
-    per_run = gas.groupBy(*keys, "ingested_at").agg(F.max("value").alias("value"))
+    largest_first = Window.partitionBy(*keys, "ingested_at").orderBy(F.desc("value"))
+    per_run = gas.select(*keys, "ingested_at", "value").repartition(*keys).withColumn(
+        "_copy", F.row_number().over(largest_first)).filter("_copy = 1").drop("_copy")
     w = Window.partitionBy(*keys).orderBy("ingested_at")
     prev = F.lag("value").over(w)
     changes = per_run.withColumn("_delta", F.when(prev.isNotNull() & (prev != F.col("value")),
