@@ -114,6 +114,13 @@ class WordEncoder(dict):
                     return path
                 token = next(self.matches.iter_long(symbols, at))[1]
 
+    def forget(self) -> None:
+        """Let go of all texts encoded so far, which take more memory than the vocabulary."""
+        self.clear()
+        self.pack.cache_clear()
+        self.compatible.cache_clear()
+        self.edge.cache_clear()
+
     def __missing__(self, text: str) -> bytes:
         packed = b"".join(map(self.pack, WORDS.findall(text)))
         if len(text) <= CACHED_LENGTH:
@@ -127,7 +134,7 @@ class Tokenizer:
     def __init__(self, spec: str):
         content = json.loads(spec)
         model, added = content["model"], {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.model = model
+        self.model: dict | None = model
         self.added = {text: np.array([number], "<u4").tobytes() for text, number in added.items()}
         self.border = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
         texts = {number: text for text, number in (model["vocab"] | added).items()}
@@ -138,7 +145,13 @@ class Tokenizer:
     @cached_property
     def words(self) -> WordEncoder:
         """Built when the first text is encoded; decoding needs the table of offsets only."""
-        return WordEncoder([tuple(m) for m in self.model["merges"]], self.model["vocab"])
+        model, self.model = self.model, None
+        return WordEncoder([tuple(m) for m in model["merges"]], model["vocab"])
+
+    def forget(self) -> None:
+        """Keep the vocabulary only."""
+        if self.model is None:
+            self.words.forget()
 
     def encode(self, text: str) -> bytes:
         packed = []
@@ -178,12 +191,14 @@ def _udf(spark: SparkSession, path: str, method: str, returns: str, empty: str |
         spec = spark.sparkContext.broadcast(file.read())  # as large as the vocabulary, whatever the input
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        apply = getattr(tokenizer(spec.value), method)
+        owner = tokenizer(spec.value)
+        apply = getattr(owner, method)
         for batch in batches:
             for i in range(0, len(batch), ROWS_AT_ONCE):
                 found = [apply(empty if x is None else x) for x in batch.iloc[i:i + ROWS_AT_ONCE]]
                 yield pd.DataFrame(found, columns=["ids", "text"]) if method == "round_trip" else pd.Series(
                     found, dtype=object)
+        owner.forget()  # the worker may go on to other work, which needs the memory
 
     return F.pandas_udf(run, returns)
 

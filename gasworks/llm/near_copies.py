@@ -40,6 +40,7 @@ FEATURES = 1 << 18  # shingles are counted by hash, as in Spark's HashingTF
 PARTED_BY = 3  # samples that divide a large region, one after the other
 PIECE = 1000  # texts compared in one task, about
 BINS, MOST_BINS, FILLED = 64, 2048, 8  # of a short text, of a long one, and shingles in a bin at which bins are doubled
+ROWS_AT_ONCE = 500  # texts whose samples a worker holds before it hands them on
 SLOTS = 1 << 20  # of a table that tells most texts without open comparisons
 MIX = regions.MIX
 
@@ -197,7 +198,12 @@ def linked_texts(texts: DataFrame, least: float = 0.8) -> DataFrame:
         hashes, times = shingles(value)
         return hashes, times, rare.value[_features(hashes)].astype(float)
 
-    def sign(values: pd.Series) -> pd.DataFrame:
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), ROWS_AT_ONCE):
+                yield signed(batch.iloc[i:i + ROWS_AT_ONCE])
+
+    def signed(values: pd.Series) -> pd.DataFrame:
         keys, single, rarest, bins, totals = [], [], [], [], []
         for value in values:
             hashes, times, weights = weigh(value)

@@ -12,6 +12,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +51,15 @@ def test_encoding_equals_the_tokenizers_library(spark):
     assert sorted(in_one_pass, key=repr) == sorted(result, key=repr)
 
 
+def test_workers_keep_no_texts_after_encoding(spark):
+    path = bpe.vocabulary_file()
+    encode = bpe._udf(spark, path, "encode", "binary", "").func
+    with open(path, encoding="utf-8") as file:
+        kept = bpe.tokenizer(file.read())
+    assert [len(x) for x in encode(iter([pd.Series(["the gas", None])]))] == [2]
+    assert not kept.words and kept.words.pack.cache_info().currsize == 0 and kept.model is None
+
+
 def test_token_counts_equal_the_best_split_of_each_word(spark):
     with open(token_counts.rank_file(), encoding="ascii") as file:
         scores = token_counts.zipf_scores(file.read())
