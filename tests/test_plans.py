@@ -71,6 +71,11 @@ def test_series_are_sorted_once_and_not_held_in_hash_tables(spark, sf0001, name)
     assert len(re.findall(r"\bHashAggregate\(", plan)) == 2
 
 
+def test_trailing_stats_shuffle_and_sort_rows_once(spark, sf0001):
+    plan = analytics.trailing_stats(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange ", plan)) == len(re.findall(r"\bSort \[", plan)) == 1
+
+
 def test_revisions_hold_no_hash_table_of_observations(spark, sf0001):
     aggregates = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan_text(analytics.curated_revisions(spark, sf0001)))
     assert aggregates and not [keys for keys in aggregates if "series_id" in keys]
