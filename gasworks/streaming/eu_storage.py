@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gasworks.sources.feeds import eu_rows
@@ -60,16 +60,19 @@ def eu_storage_stream(responses: DataFrame, root: str) -> None:
         known = _released(spark, root, batch_id).alias("known")
         pool = pool.dropDuplicates(["response_id"]).join(known, (F.col("known.run_id") == pool["run_id"]) & F.col(
             "known.request_key").eqNullSafe(pool["request_key"]), "left_anti").persist()
-        groups = _final_groups(pool)
-        runs = groups.groupBy("run_id").agg(F.bool_and("final").alias("final"))
-        done = pool.join(runs.filter("final"), "run_id", "left_semi")
+        # One small row per entity, for which bodies are parsed once. It is counted first, so that the joins below know
+        # its size and the bodies need no shuffle to meet it.
+        entities = _final_groups(pool).withColumn("final", F.min("final").over(Window.partitionBy("run_id"))).persist()
+        entities.count()
+        done = pool.join(entities.filter("final"), "run_id", "left_semi")
         rows = eu_rows(done, run_time=None, require_all_pages=True).select(
             "run_id", "series_id", "period", "value", "unit", "region", "ingested_at")
         (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/curated"))
-        waiting = pool.join(runs.filter("not final"), "run_id", "left_semi")
+        waiting = pool.join(entities.filter("not final"), "run_id", "left_semi")
         waiting.write.mode("overwrite").parquet(f"{root}/pending/b={batch_id}")
-        write_batch(done.select("run_id", "request_key").distinct(), f"{root}/released", batch_id)
+        write_batch(entities.filter("final").select("run_id", "request_key"), f"{root}/released", batch_id)
+        entities.unpersist()
         pool.unpersist()
 
     run_available(responses.writeStream.foreachBatch(sink), f"{root}/_ck_eu")
