rebuild_curated parses each landed body once per step

Symptom: rebuild_curated spent most of its CPU on parsing JSON bodies again and again.
Evidence: Spark moved filters on parsed columns down to the scan, where one condition held the parsing of a body up to 14 times. The refresh gate parsed all bodies twice, and quoting bare numbers cut each body into a list of pieces.
Fix: Responses with a problem now have no items instead of being filtered out, the per-run summary is written once and read by the gate, and numbers are quoted by one expression in one pass.
Effect: at 1 GB of input CPU 1061 -> 523 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.38 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4789 -> 1709 s, shuffle 3.68 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.18 GB, longest task 250 -> 44 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1001 -> 482 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.38 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -41,8 +41,11 @@ def signed_int(col: Column | str) -> Column:
     return F.when(r == 0, F.lit("0")).otherwise(F.format_string("%+,.0f", r))
 
 
+# What may stand before the next bare number: text without digits, whole strings, a quote that none closes, a lone minus.
+# \G lets every match begin where the last one ended, so digits within strings are never taken for numbers.
+BARE_NUMBER = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|"|-(?![0-9]))*+)(-?[0-9][0-9.eE+-]*)"""
+
+
 def quote_numbers(json_text: Column) -> Column:
     """JSON text with its bare numbers as strings, so that parsing doesn't write them anew (12.50 stays 12.50)."""
-    parts = F.regexp_extract_all(json_text, F.lit(r'"(?:[^"\\]|\\.)*+"|[^"]++|"'), F.lit(0))
-    return F.array_join(F.transform(parts, lambda part: F.when(part.startswith('"'), part).otherwise(
-        F.regexp_replace(part, r"-?[0-9][0-9.eE+-]*", '"$0"'))), "")
+    return F.regexp_replace(json_text, BARE_NUMBER, '$1"$2"')

@@ -80,10 +80,12 @@ def rebuild(responses: DataFrame, root: str) -> DataFrame:
     it; only runs without an entry, or whose gate decision changed, are written.
     """
     spark = responses.sparkSession
-    runs = run_summary(responses).withColumnRenamed("rows", "row_count")
+    folder = new_output_dir(spark, "replay")
+    # The gate reads this one row per run several times; written, it takes one pass over the bodies.
+    run_summary(responses).withColumnRenamed("rows", "row_count").write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
     gate = gates.refresh_gate(runs).join(runs.select("run_id", "fetched_at"), ["run_id"])
     logged = read_log(spark, root).select("feed", "run_id", F.col("gate").alias("_logged"))
-    folder = new_output_dir(spark, "replay")
     gate.join(logged, ["feed", "run_id"], "left").filter(~F.col("decision").eqNullSafe(F.col("_logged"))).drop(
         "_logged").write.parquet(f"{folder}/due")
     due = spark.read.parquet(f"{folder}/due")

@@ -8,10 +8,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from gasworks.functions.text import quote_numbers
 from gasworks.plans import curation, rebuild
 from gasworks.plans.publish import read_health
 from gasworks.session import new_output_dir
+from gasworks.sources import feeds
 from gasworks.sources.responses import run_summary
+from gasworks.tables import SCHEMAS
 
 JOBS = {"eia_storage": curation.curate_storage_run, "eia_supply": curation.curate_supply_run,
         "eia_lng": curation.curate_exports_run, "gie_agsi": curation.curate_eu_run}
@@ -69,3 +72,43 @@ def test_a_rerun_adds_nothing_and_a_failed_run_keeps_the_version(spark):
     assert replay(first, second, late) == [(1, "ok", 1, 1), (2, "ok", 1, 2), (3, "failed", 0, 2)]
     assert rebuild.read_version(spark, root, "eia_storage").first()["value"] == 2
     assert rebuild.read_version(spark, root, "eia_storage", 1).first()["value"] == 1
+
+
+def test_bodies_are_read_once_to_decide_which_runs_load(spark, sf0001, monkeypatch):
+    responses = spark.read.parquet(f"{sf0001}/api_responses.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    monkeypatch.setattr(rebuild, "run_summary", lambda landed: run_summary(landed.filter(counted("response_id"))))
+    rebuild.rebuild(responses, new_output_dir(spark, "rebuilt")).collect()
+    assert read.value == responses.count()
+
+
+@pytest.mark.parametrize("rows", [feeds.storage_rows, feeds.supply_rows, lambda landed, _: feeds.clean_export_items(landed)])
+def test_a_step_parses_a_body_once(spark, sf0001, rows):
+    """A filter on parsed columns moves below the parsing and repeats it for every mention."""
+    plan = rows(spark.read.parquet(f"{sf0001}/api_responses.parquet"), None)._jdf.queryExecution().optimizedPlan().toString()
+    assert max(line.count("from_json") for line in plan.splitlines()) == 1
+
+
+def test_unusable_responses_give_no_rows(spark):
+    """Missing, broken and refused bodies, and such without items; all are made up for this test."""
+    good = '{"response": {"data": [{"period": "2026-01-02", "area-name": "East", "value": 12.50}, null]}}'
+    bodies = [(200, good), (500, good), (None, good), (200, None), (200, "{broken"), (200, '{"error": "no"}'), (200, "{}"), (200, ""),
+              (200, '{"response": {"data": []}}')]
+    landed = spark.createDataFrame([(i, i, "eia_storage", None, None, dt.datetime(2026, 1, 3), None, status, body)
+                                    for i, (status, body) in enumerate(bodies)], SCHEMAS["api_responses"])
+    kept = feeds.storage_rows(landed, None, ("run_id",)).select("run_id", "value", "_kept").collect()
+    assert sorted(map(tuple, kept), key=str) == [(0, 12.5, True), (0, None, False), (2, 12.5, True), (2, None, False)]
+
+
+def test_only_bare_numbers_are_quoted(spark):
+    """Digits in strings stay, also after escaped quotes; the last texts are broken on purpose, made up for this test."""
+    cases = {'{"a1": 12.50, "b": [-3e+5,"4"]}': '{"a1": "12.50", "b": ["-3e+5","4"]}', r'["x\"1", 2]': r'["x\"1", "2"]', "": "", None: None,
+             "--5": '-"-5"', '"open 7': '"open "7"', r'"\\" 8 "9"': r'"\\" "8" "9"', "[true]": "[true]"}
+    texts = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert {r[0]: r[1] for r in texts.select("text", quote_numbers(F.col("text"))).collect()} == cases
